@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -17,18 +18,24 @@ def duck_result(tables_dir: str, sql: str) -> pd.DataFrame:
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _cell(value):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
         if value.is_integer():
             return int(value)
         return round(value, 9)
+    if isinstance(value, dict):
+        return tuple(_cell(v) for v in value.values())
+    if isinstance(value, tuple):
+        return tuple(_cell(v) for v in value)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
