@@ -25,11 +25,16 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Expand JSON message values into telemetry frame columns with the declared schema.
 
     Permissive: a malformed record gives a row of nulls and a value of the wrong type nulls only
-    that field. Undeclared fields are dropped. The message columns other than the value are kept.
+    that field. Undeclared fields are dropped. The other message columns (topic, partition,
+    offset, key, broker timestamp) move into one struct column ``message``, since a frame has a
+    ``timestamp`` of its own.
     """
     keep = [c for c in messages.columns if c != value]
-    decoded = messages.select(*keep, F.from_json(value_text(value), FRAME_SCHEMA).alias("_frame"))
-    return decoded.select(*keep, "_frame.*")
+    decoded = messages.select(
+        F.struct(*keep).alias("message"),
+        F.from_json(value_text(value), FRAME_SCHEMA).alias("_frame"),
+    )
+    return decoded.select("_frame.*", "message")
 
 
 def _repair_invalid_udf():
