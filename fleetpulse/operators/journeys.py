@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import stable_id
-from fleetpulse.operators.frames import timed_frames
+from fleetpulse.operators.frames import flat_frames
 
 DAY_SECONDS = 86_400
 
@@ -143,14 +143,16 @@ def annotate_runs(located: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def located_frames(frames: DataFrame) -> DataFrame:
-    """Frames with a vehicle key, a device time and a coordinate struct."""
-    return timed_frames(frames).where(F.col("located")).drop("located")
-
-
 def run_frames(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Located frames of raw telemetry with change flags, run numbers and counter increases."""
-    located = located_frames(frames).select(
+    return run_frames_from_flat(flat_frames(frames), bucket_seconds)
+
+
+def run_frames_from_flat(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """As :func:`run_frames`, from frames already flattened by ``flat_frames``."""
+    located = flat.where(
+        F.col("device_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("located")
+    ).select(
         "id",
         "device_id",
         "timestamp",
@@ -271,6 +273,11 @@ def journeys(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     return run_totals(kept_run_frames(frames, bucket_seconds))
 
 
+def journeys_from_flat(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Journeys from frames already flattened by ``flat_frames``."""
+    return run_totals(run_frames_from_flat(flat, bucket_seconds).where(F.col("ignition")))
+
+
 def run_start_values(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each kept frame with its run's first time and location, nulls kept."""
     kept = kept_run_frames(frames, bucket_seconds)
