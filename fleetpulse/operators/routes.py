@@ -55,32 +55,45 @@ def uniform(seed: int, salt: str, *parts: Column | str) -> Column:
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
+def _row_key(df: DataFrame) -> Column:
+    """A hash of a training row's values, computed once per row before it is multiplied."""
+    return F.xxhash64("id", "device_id", "label", *COORDINATES)
+
+
 def augment_routes(
-    training: DataFrame, copies: int = COPIES, jitter: float = JITTER_DEGREES, seed: int = 42
+    training: DataFrame, copies: int = COPIES, jitter: float = JITTER_DEGREES, seed: int = 42,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Replace each training row by ``copies`` copies whose coordinates move by up to ``jitter``.
 
     Each coordinate of each copy moves independently by a uniform amount in [-jitter, jitter],
     drawn from a hash of the row, the copy number and the coordinate, so the same seed always gives
     the same rows whatever the partitioning. The original row is not kept.
+
+    The (small) training rows are spread over ``partitions`` (default: the cluster's parallelism)
+    by their hash before they are multiplied, so the copies are made, and later fitted, in
+    parallel without shuffling the multiplied rows.
     """
-    row_key = F.concat_ws("|", "id", F.col("device_id").cast("string"), "label",
-                          *[F.col(c).cast("string") for c in COORDINATES])
-    copied = training.select(
-        "id", "device_id", "label", *COORDINATES, row_key.alias("_key"),
+    spark = training.sparkSession
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    keyed = training.select("id", "device_id", "label", *COORDINATES,
+                            _row_key(training).alias("_key"))
+    keyed = keyed.repartition(partitions, "_key")
+    copied = keyed.select(
+        "id", "device_id", "label", *COORDINATES, "_key",
         F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"),
     )
     moved = [
         (F.col(c) + (uniform(seed, c, "_key", "copy") * 2 - 1) * F.lit(jitter)).alias(c)
         for c in COORDINATES
     ]
-    return copied.select("id", "device_id", F.col("copy").cast("int").alias("copy"), *moved, "label")
+    return copied.select("id", "device_id", F.col("copy").cast("int").alias("copy"), *moved,
+                         "label", "_key")
 
 
 def split_sides(augmented: DataFrame, train_share: float = TRAIN_SHARE, seed: int = 42) -> DataFrame:
     """Add ``split``: 'train' with probability ``train_share``, else 'test', reproducibly per row."""
-    key = F.concat_ws("|", "id", F.col("device_id").cast("string"), "label",
-                      *[F.col(c).cast("string") for c in COORDINATES])
+    key = F.col("_key") if "_key" in augmented.columns else _row_key(augmented)
     draw = uniform(seed, "split", key, "copy")
     return augmented.withColumn(
         "split", F.when(draw < F.lit(train_share), F.lit("train")).otherwise(F.lit("test"))
@@ -114,32 +127,41 @@ class TrainedRoutes:
 
 
 def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
-                      parallelism: int = 4) -> TrainedRoutes:
-    """Tune the pipeline by ``folds``-fold cross-validation on weighted F1 and refit the best.
-
-    The training rows are cached for the 36 fits; the grid is evaluated ``parallelism`` fits at
-    a time. No training rows is an error rather than an empty model.
+                      parallelism: int | None = None) -> TrainedRoutes:
+    """Tune the classifier by ``folds``-fold cross-validation on weighted F1 and refit the best.
+
+    The label index and the feature vectors do not depend on the tuned settings, so they are
+    built once and cached; only the logistic regression is fitted 36 times (nine settings, four
+    folds) plus the refit. All nine settings of a fold are fitted side by side by default, since
+    each optimizer step is a small distributed job. The result is one pipeline model: label
+    indexer, feature assembler and the chosen regression. No training rows is an error rather
+    than an empty model.
     """
     if train_side.limit(1).count() == 0:
         raise ValueError("no training rows: no stored journey has a route label and coordinates")
     pipeline, regression = route_pipeline()
-    grid = []
-    settings = []
+    indexer, assembler, _ = pipeline.getStages()
+    parallelism = parallelism or len(REG_PARAMS) * len(MAX_ITERS)
+    grid, settings = [], []
     for reg in REG_PARAMS:
         for iters in MAX_ITERS:
             grid.append({regression.regParam: reg, regression.maxIter: iters})
             settings.append((reg, iters))
     evaluator = MulticlassClassificationEvaluator(labelCol="label_ind", predictionCol="prediction",
                                                   metricName="f1")
-    cached = train_side.select("label", *COORDINATES).persist()
+    rows = train_side.select("label", *COORDINATES)
+    indexer_model = indexer.fit(rows)
+    prepared = assembler.transform(indexer_model.transform(rows)).select("label_ind", "features")
+    prepared = prepared.persist()
     try:
-        tuned = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                               numFolds=folds, seed=seed, parallelism=parallelism).fit(cached)
+        tuned = CrossValidator(estimator=regression, estimatorParamMaps=grid, evaluator=evaluator,
+                               numFolds=folds, seed=seed, parallelism=parallelism).fit(prepared)
     finally:
-        cached.unpersist()
+        prepared.unpersist()
     scores = [float(m) for m in tuned.avgMetrics]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-    return TrainedRoutes(model=tuned.bestModel, settings=settings, mean_f1=scores, chosen=best)
+    model = PipelineModel(stages=[indexer_model, assembler, tuned.bestModel])
+    return TrainedRoutes(model=model, settings=settings, mean_f1=scores, chosen=best)
 
 
 def route_labels(model: PipelineModel) -> list[str]:

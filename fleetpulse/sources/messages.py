@@ -92,9 +92,23 @@ def _typed_field(frame: Column, path: str) -> Column:
     return out
 
 
-def _raw_present(parsed: Column, path: str) -> Column:
-    raw = F.try_variant_get(parsed, "$." + path, "variant")
-    return raw.isNotNull() & ~F.is_variant_null(raw)
+def _text_schema(schema: T.StructType, depth: int) -> T.StructType:
+    """The schema with its structs down to ``depth - 1`` kept and every field at ``depth`` as text.
+
+    Spark's JSON reader puts any JSON value into a STRING field as its text (objects as raw
+    JSON), so parsing with this schema tells whether a field at that depth holds a non-null value,
+    whatever its type.
+    """
+    fields = []
+    for field in schema.fields:
+        if depth > 1 and isinstance(field.dataType, T.StructType):
+            fields.append(T.StructField(field.name, _text_schema(field.dataType, depth - 1), True))
+        else:
+            fields.append(T.StructField(field.name, T.StringType(), True))
+    return T.StructType(fields)
+
+
+_DEPTH = max(len(p.split(".")) for p, _ in FRAME_PATHS)
 
 
 def message_problem(value: Column | str = "value") -> Column:
@@ -102,22 +116,32 @@ def message_problem(value: Column | str = "value") -> Column:
 
     The first that applies: ``empty`` (null or zero length), ``invalid_utf8``, ``malformed_json``
     (not exactly one JSON object), ``type_mismatch`` (a declared field holds a JSON value its type
-    cannot hold without loss). Undeclared fields never count. Pure JVM expressions.
+    cannot hold without loss). Undeclared fields never count.
+
+    A field is mismatched when the JSON holds a non-null value there (seen through a parse that
+    reads every field at that depth as text) but the parse with the declared schema gives null.
+    The parses are bound once per record through a lambda over a one-element array, so the many
+    field checks reuse them even after the optimizer moves a filter on the result below other
+    projections: one parse per nesting level plus one with the declared schema.
     """
     value = F.col(value) if isinstance(value, str) else value
     text = value_text(value)
-    parsed = F.try_parse_json(text)
-    # The parser stops after the first value, so trailing text is checked on the text itself.
-    trimmed = F.trim(text)
-    is_object = (
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & trimmed.endswith("}")
+    parses = F.struct(
+        F.from_json(text, FRAME_SCHEMA).alias("typed"),
+        *[F.from_json(text, _text_schema(FRAME_SCHEMA, d)).alias(f"text{d}")
+          for d in range(1, _DEPTH + 1)],
     )
-    typed = F.from_json(text, FRAME_SCHEMA)
-    mismatch = F.lit(False)
-    for path, _ in FRAME_PATHS:
-        mismatch = mismatch | (_raw_present(parsed, path) & _typed_field(typed, path).isNull())
+
+    def has_mismatch(parsed: Column) -> Column:
+        found = F.lit(False)
+        for path, _ in FRAME_PATHS:
+            raw = _typed_field(parsed[f"text{len(path.split('.'))}"], path)
+            found = found | (raw.isNotNull() & _typed_field(parsed["typed"], path).isNull())
+        return found
+
+    mismatch = F.element_at(F.transform(F.array(parses), has_mismatch), 1)
+    trimmed = F.trim(text)
+    is_object = trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(text).isNotNull()
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
@@ -126,12 +150,17 @@ def message_problem(value: Column | str = "value") -> Column:
     )
 
 
+def with_message_problem(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason`` (see :func:`message_problem`)."""
+    return messages.withColumn("reason", message_problem(value))
+
+
 def split_messages(messages: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """Clean records (to decode) and quarantined ones (``topic, partition, offset, reason``)."""
-    checked = messages.withColumn("_reason", message_problem(value))
-    clean = checked.where(F.col("_reason").isNull()).drop("_reason")
-    quarantined = checked.where(F.col("_reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("_reason").alias("reason")
+    checked = with_message_problem(messages, value)
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    quarantined = checked.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "reason"
     )
     return clean, quarantined
 
