@@ -149,3 +149,10 @@ def test_plan_shuffles_frames_once(spark, small_tables):
 def test_matches_reference_sql(spark, small_tables, name):
     df = getattr(plans, name)(spark, small_tables)
     assert_matches_sql(df, small_tables, getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_repartitioned_input_changes_nothing(spark, small_tables):
+    frames = spark.read.parquet(f"{small_tables}/telemetry_frames.parquet")
+    shuffled = frames.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
+    a, b = J.journeys(frames), J.journeys(shuffled)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
