@@ -6,9 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape: date, 'T', time, an optional fraction of 1 to 9 digits, then 'Z'.
-ISO_UTC_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
-
-_MICROS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
+ISO_UTC_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d{1,9})?Z$"
 
 
 def parse_iso_utc(text: Column | str) -> Column:
@@ -16,13 +14,21 @@ def parse_iso_utc(text: Column | str) -> Column:
 
     The fraction is a decimal fraction of a second, cut (not rounded) to microseconds, so ``.04``
     is 40 ms and ``.1234567`` is 123,456 µs. Any other shape, an impossible date or time, and null
-    give null. The result does not depend on the session time zone because the trailing ``Z`` is
-    parsed as the UTC offset.
+    give null. Fields are cut out by position once the shape is checked and assembled with
+    ``try_make_timestamp`` in UTC, so the result does not depend on the session time zone.
     """
     text = F.col(text) if isinstance(text, str) else text
-    fraction = F.regexp_extract(text, r"\.(\d{1,9})Z$", 1)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    normalized = F.concat(F.substring(text, 1, 19), F.lit("."), micros, F.lit("Z"))
+    fraction = F.substring(text, 21, 6)
+    fraction = F.rpad(F.when(F.length(text) > 20, F.regexp_replace(fraction, "Z", "")), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.coalesce(fraction, F.lit("000000")))
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
     return F.when(
-        text.rlike(ISO_UTC_SHAPE), F.try_to_timestamp(normalized, F.lit(_MICROS_PATTERN))
+        text.rlike(ISO_UTC_SHAPE),
+        F.try_make_timestamp(
+            number(1, 4), number(6, 2), number(9, 2), number(12, 2), number(15, 2),
+            seconds.cast("decimal(8,6)"), F.lit("UTC"),
+        ),
     ).cast("timestamp")

@@ -11,7 +11,7 @@ from __future__ import annotations
 def iso_utc_sql(text: str) -> str:
     """DuckDB expression parsing ISO-8601 UTC text as the Spark ``parse_iso_utc`` does."""
     return (
-        f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}"
+        f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:[0-5]\\d"
         f"(\\.\\d{{1,9}})?Z') THEN try_strptime(substr({text}, 1, 19), '%Y-%m-%dT%H:%M:%S') + "
         f"to_microseconds(CAST(rpad(substr(regexp_extract({text}, '\\.(\\d{{1,9}})Z$', 1), 1, 6), "
         f"6, '0') AS BIGINT)) END"
