@@ -1,11 +1,11 @@
-"""Alert queries over a folder of platform tables, with their DuckDB reference SQL."""
+"""Alert queries over a folder of platform tables, with their DuckDB SQL stating the expected result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts as A
-from fleetpulse.plans.reference_sql import FLAT_FRAMES_CTE, stable_id_sql
+from fleetpulse.plans.expected_sql import FLAT_FRAMES_CTE, stable_id_sql
 from fleetpulse.sources import read_table
 
 

@@ -1,8 +1,8 @@
-"""Shared pieces of the DuckDB reference SQL used to check the Spark queries.
+"""Shared pieces of the DuckDB SQL that states the expected result of the Spark queries.
 
-Each query that can be stated in SQL has a reference statement next to its plan, written for
-DuckDB over the same tables registered as views under their names. They share the flat-frame
-projection below, which parses time and vehicle key exactly as the Spark operators do.
+Each query that can be stated in SQL has such a statement next to its plan, written for DuckDB
+over the same tables registered as views under their names. They share the flat-frame projection
+below, which parses time and vehicle key exactly as the Spark operators do.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Journey queries over a folder of platform tables.
 
 Each function takes a session and the folder holding the tables and returns a lazy DataFrame.
-The ``*_SQL`` constants are the DuckDB reference statements the tests compare them with.
+The ``*_SQL`` constants are the DuckDB statements of the expected result the tests compare them with.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import journeys as J
-from fleetpulse.plans.reference_sql import JOURNEYS_CTE
+from fleetpulse.plans.expected_sql import JOURNEYS_CTE
 from fleetpulse.sources import read_table
 
 

@@ -1,4 +1,4 @@
-"""Summary, quality and stored-record queries, with their DuckDB reference SQL."""
+"""Summary, quality and stored-record queries, with their DuckDB SQL stating the expected result."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from fleetpulse.operators import quality as Q
 from fleetpulse.operators import records as R
 from fleetpulse.operators import summaries as S
 from fleetpulse.operators.frames import timed_frames
-from fleetpulse.plans.reference_sql import FLAT_FRAMES_CTE, JOURNEYS_CTE, iso_utc_sql
+from fleetpulse.plans.expected_sql import FLAT_FRAMES_CTE, JOURNEYS_CTE, iso_utc_sql
 from fleetpulse.sources import read_table
 
 
@@ -129,14 +129,15 @@ FROM parts GROUP BY device_id, day"""
 JOURNEY_FUEL_EFFICIENCY_SQL = f"""WITH {JOURNEYS_CTE}
 SELECT device_id, count(*) AS journeys, CAST(sum(distance) AS BIGINT) AS distance_m,
        CAST(sum(consumption) AS BIGINT) AS consumption,
-       CASE WHEN sum(distance) > 0 THEN sum(consumption) * 100000.0 / sum(distance) END
+       CASE WHEN sum(distance) > 0
+            THEN CAST(sum(consumption) AS DOUBLE) * 100000 / CAST(sum(distance) AS DOUBLE) END
          AS per_100km
 FROM journeys GROUP BY device_id"""
 
 HEAVY_THROTTLE_SHARE_SQL = f"""WITH {FLAT_FRAMES_CTE}
 SELECT device_id, count(*) AS on_frames,
        CAST(sum(CASE WHEN throttle_level >= 20 THEN 1 ELSE 0 END) AS BIGINT) AS heavy_frames,
-       sum(CASE WHEN throttle_level >= 20 THEN 1 ELSE 0 END) / count(*) AS share
+       CAST(sum(CASE WHEN throttle_level >= 20 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS share
 FROM flat WHERE device_id IS NOT NULL AND ignition AND throttle_level IS NOT NULL
 GROUP BY device_id"""
 
@@ -148,7 +149,7 @@ LATE_FRAMES_SQL = f"""WITH t AS (
 SELECT device_id, count(*) AS frames,
        CAST(sum(CASE WHEN epoch_us(received) - epoch_us(created) > 600000000 THEN 1 ELSE 0 END)
             AS BIGINT) AS late_frames,
-       max(epoch_us(received) - epoch_us(created)) / 1000000.0 AS max_delay_s
+       CAST(max(epoch_us(received) - epoch_us(created)) AS DOUBLE) / 1000000 AS max_delay_s
 FROM t WHERE device_id IS NOT NULL AND created IS NOT NULL AND received IS NOT NULL
 GROUP BY device_id"""
 
@@ -181,15 +182,15 @@ agg AS (
   FROM f)
 SELECT 'timestamp' AS field, n AS rows, n0 AS nulls, u0 AS unusable FROM agg
 UNION ALL SELECT 'attributes.deviceId', n, n1, u1 FROM agg
-UNION ALL SELECT 'ignition.status', n, n2, 0 FROM agg
-UNION ALL SELECT 'gnss.coordinate', n, n3, 0 FROM agg
-UNION ALL SELECT 'gnss.coordinate.lat', n, n4, 0 FROM agg
-UNION ALL SELECT 'gnss.coordinate.lng', n, n5, 0 FROM agg
-UNION ALL SELECT 'gnss.address', n, n6, 0 FROM agg
-UNION ALL SELECT 'can.vehicle.mileage.distance', n, n7, 0 FROM agg
-UNION ALL SELECT 'can.fuel.consumed.volume', n, n8, 0 FROM agg
-UNION ALL SELECT 'can.fuel.level', n, n9, 0 FROM agg
-UNION ALL SELECT 'can.vehicle.pedals.throttle.level', n, n10, 0 FROM agg"""
+UNION ALL SELECT 'ignition.status', n, n2, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'gnss.coordinate', n, n3, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'gnss.coordinate.lat', n, n4, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'gnss.coordinate.lng', n, n5, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'gnss.address', n, n6, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'can.vehicle.mileage.distance', n, n7, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'can.fuel.consumed.volume', n, n8, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'can.fuel.level', n, n9, CAST(0 AS BIGINT) FROM agg
+UNION ALL SELECT 'can.vehicle.pedals.throttle.level', n, n10, CAST(0 AS BIGINT) FROM agg"""
 
 FRAME_ID_CONFLICTS_SQL = """WITH v AS (
   SELECT id, count(DISTINCT (version, "timestamp", attributes, device, can, gnss, ignition))

@@ -9,7 +9,7 @@ from fleetpulse.operators import lookups as L
 from fleetpulse.operators import stored as ST
 from fleetpulse.operators import views as V
 from fleetpulse.operators.frames import parse_frame_times
-from fleetpulse.plans.reference_sql import JOURNEYS_CTE, iso_utc_sql
+from fleetpulse.plans.expected_sql import JOURNEYS_CTE, iso_utc_sql
 from fleetpulse.sources import read_table
 
 

@@ -1,4 +1,4 @@
-"""Heavy-throttle and fuel-theft alerts: scenarios, a step-by-step model, and the DuckDB reference."""
+"""Heavy-throttle and fuel-theft alerts: scenarios, a step-by-step model, and the DuckDB statement of the expected result."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from fleetpulse.operators import alerts as A
 from fleetpulse.plans import alerts as plans
 from fleetpulse.schemas import FUEL_ALERT_VALUE
 from tests.conftest import BASE_EPOCH, frame, frames_df
-from tests.oracle import assert_matches_sql
+from tests.expected import assert_matches_sql
 
 DEVICE = 7_000_000_000_000_000_077
 
@@ -125,6 +125,6 @@ def test_throttle_ids_are_stable_and_repeats_kept(spark):
 
 
 @pytest.mark.parametrize("name", ["throttle_events", "fuel_theft_events"])
-def test_matches_reference_sql(spark, small_tables, name):
+def test_matches_expected_sql(spark, small_tables, name):
     df = getattr(plans, name)(spark, small_tables)
     assert_matches_sql(df, small_tables, getattr(plans, f"{name.upper()}_SQL"))

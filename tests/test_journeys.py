@@ -1,4 +1,4 @@
-"""Journeys: scenario tests, equivalence of bucket sizes, and the DuckDB reference."""
+"""Journeys: scenario tests, equivalence of bucket sizes, and the DuckDB statement of the expected result."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import journeys as J
 from fleetpulse.plans import journeys as plans
 from tests.conftest import frame, frames_df
-from tests.oracle import assert_matches_sql
+from tests.expected import assert_matches_sql
 
 DEVICE = 7_000_000_000_000_000_042
 
@@ -146,7 +146,7 @@ def test_plan_shuffles_frames_once(spark, small_tables):
         "audit_journeys",
     ],
 )
-def test_matches_reference_sql(spark, small_tables, name):
+def test_matches_expected_sql(spark, small_tables, name):
     df = getattr(plans, name)(spark, small_tables)
     assert_matches_sql(df, small_tables, getattr(plans, f"{name.upper()}_SQL"))
 

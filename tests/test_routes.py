@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import routes as R
 from fleetpulse.plans import routes as plans
-from tests.oracle import assert_matches_sql
+from tests.expected import assert_matches_sql
 
 # Invented places: home, office, depot and port.
 PLACES = {"home": (48.20, 16.37), "office": (48.30, 16.10), "depot": (47.95, 16.40), "port": (48.22, 16.62)}
@@ -118,7 +118,7 @@ def test_table_model_labels_journeys_near_route_medians(spark, small_tables):
     assert total > 0 and good / total >= 0.95
 
 
-def test_coordinate_stats_match_reference_sql(spark, small_tables):
+def test_coordinate_stats_match_expected_sql(spark, small_tables):
     df = plans.route_coordinate_stats(spark, small_tables)
     assert_matches_sql(df, small_tables, plans.ROUTE_COORDINATE_STATS_SQL)
 
