@@ -33,6 +33,7 @@ JITTER_DEGREES = 0.001
 TRAIN_SHARE = 0.7
 CONFIDENCE = 0.90
 FOLDS = 4
+ROWS_PER_FIT_PARTITION = 200_000
 # Tuning grid in the order settings are tried; on equal scores the earlier setting wins, so the
 # weakest regularisation (the most confident model) comes first.
 REG_PARAMS = [0.001, 0.01, 0.1]
@@ -153,6 +154,16 @@ def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
     indexer_model = indexer.fit(rows)
     prepared = assembler.transform(indexer_model.transform(rows)).select("label_ind", "features")
     prepared = prepared.persist()
+    # Nine fits run side by side and each optimizer step is a job over all partitions of the
+    # rows, so each fit gets about its share of the cores, and no partition under ~200k rows.
+    cores = train_side.sparkSession.sparkContext.defaultParallelism
+    by_rows = -(-prepared.count() // ROWS_PER_FIT_PARTITION)
+    wanted = max(1, min(by_rows, cores // parallelism))
+    if wanted < prepared.rdd.getNumPartitions():
+        sized = prepared.coalesce(wanted).persist()
+        sized.count()
+        prepared.unpersist()
+        prepared = sized
     try:
         tuned = CrossValidator(estimator=regression, estimatorParamMaps=grid, evaluator=evaluator,
                                numFolds=folds, seed=seed, parallelism=parallelism).fit(prepared)
