@@ -213,3 +213,40 @@ def approx_active_devices_daily(frames: DataFrame, relative_sd: float = 0.01) ->
         F.count(F.lit(1)).alias("frames"),
         F.approx_count_distinct("device_id", relative_sd).cast("long").alias("devices_approx"),
     )
+
+
+def alerts_in_journeys(alerts: DataFrame, journey_rows: DataFrame,
+                       bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Each alert with the journey it happened in, or ``parked`` when it fell outside every journey.
+
+    A journey contains an alert of the same vehicle when ``start <= created <= end``; if two
+    journeys touch at that instant the later-starting one is named. Matched as an equi-join on
+    (vehicle, hour bucket) plus the interval, so no vehicle's journeys are paired with all of its
+    alerts; each alert keeps exactly one row.
+    """
+    covered = journey_rows.where(F.col("end_timestamp").isNotNull()).select(
+        F.col("id").alias("_journey"),
+        F.col("device_id").alias("_device"),
+        F.col("start_timestamp").alias("_start"),
+        F.col("end_timestamp").alias("_end"),
+        F.explode(F.sequence(time_bucket("start_timestamp", bucket_seconds),
+                             time_bucket("end_timestamp", bucket_seconds))).alias("_bucket"),
+    )
+    keyed = alerts.select("id", "device_id", "created").withColumn(
+        "_bucket", time_bucket("created", bucket_seconds)
+    ).withColumn("_row", F.monotonically_increasing_id())
+    matched = keyed.join(
+        covered,
+        (keyed.device_id == covered._device)
+        & (keyed._bucket == covered._bucket)
+        & (keyed.created >= covered._start)
+        & (keyed.created <= covered._end),
+        "left",
+    )
+    picked = matched.groupBy("_row", "id", "device_id", "created").agg(
+        F.max(F.when(F.col("_journey").isNotNull(),
+                     F.struct(F.col("_start").alias("s"), F.col("_journey").alias("j"))))["j"]
+        .alias("journey_id")
+    )
+    return picked.select("id", "device_id", "created", "journey_id",
+                         F.col("journey_id").isNull().alias("parked"))

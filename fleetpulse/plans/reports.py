@@ -10,7 +10,7 @@ from fleetpulse.operators import quality as Q
 from fleetpulse.operators import records as R
 from fleetpulse.operators import summaries as S
 from fleetpulse.operators.frames import timed_frames
-from fleetpulse.plans.expected_sql import FLAT_FRAMES_CTE, JOURNEYS_CTE, iso_utc_sql
+from fleetpulse.plans.expected_sql import FLAT_FRAMES_CTE, JOURNEYS_CTE, iso_utc_sql, stable_id_sql
 from fleetpulse.sources import read_table
 
 
@@ -24,6 +24,12 @@ def throttle_events_per_journey(spark: SparkSession, tables_dir: str) -> DataFra
     return S.throttle_events_per_journey(J.journeys(frames), timed_frames(frames))
 
 
+def fuel_theft_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each suspected fuel theft with the journey it happened in, or marked as parked."""
+    frames = _frames(spark, tables_dir)
+    return S.alerts_in_journeys(A.fuel_theft_events(frames), J.journeys(frames))
+
+
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and UTC day: journeys, distance, fuel, heavy-throttle and fuel-theft alerts."""
     frames = _frames(spark, tables_dir)
@@ -98,6 +104,29 @@ FROM journeys j LEFT JOIN throttle t
 WHERE j.end_timestamp IS NOT NULL
 GROUP BY j.id, j.device_id, j.start_timestamp, j.end_timestamp"""
 
+FUEL_THEFT_CONTEXT_SQL = f"""WITH {JOURNEYS_CTE},
+readings AS (SELECT *, epoch_us(ts) AS t FROM timed WHERE fuel_level IS NOT NULL),
+scored AS (
+  SELECT *,
+         lag(t) OVER (PARTITION BY device_id ORDER BY t, id) AS prev_t,
+         max({{'t': t, 'id': id, 'level': fuel_level}}) OVER (
+           PARTITION BY device_id ORDER BY t
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 300000000 PRECEDING) AS baseline
+  FROM readings),
+fuel AS (
+  SELECT {stable_id_sql('fuel', 'device_id', 't', 'id')} AS id, device_id, ts AS created
+  FROM scored
+  WHERE baseline IS NOT NULL AND prev_t - baseline.t < 300000000
+    AND baseline.level - fuel_level >= 5),
+numbered AS (SELECT *, row_number() OVER () AS rn FROM fuel),
+matched AS (
+  SELECT n.rn, n.id, n.device_id, n.created,
+         arg_max(j.id, j.start_timestamp) AS journey_id
+  FROM numbered n LEFT JOIN journeys j
+    ON j.device_id = n.device_id AND n.created BETWEEN j.start_timestamp AND j.end_timestamp
+  GROUP BY n.rn, n.id, n.device_id, n.created)
+SELECT id, device_id, created, journey_id, journey_id IS NULL AS parked FROM matched"""
+
 DEVICE_DAILY_SUMMARY_SQL = f"""WITH {JOURNEYS_CTE},
 throttle AS (SELECT device_id, ts FROM timed WHERE throttle_level >= 20),
 readings AS (
