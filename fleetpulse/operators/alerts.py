@@ -82,15 +82,19 @@ def fuel_theft_alerts(
         raise ValueError("bucket_seconds must be at least min_gap_seconds")
     gap_us = min_gap_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
-    base = (
-        readings.withColumn("_t", F.unix_micros("timestamp"))
-        .withColumn("_bucket", time_bucket("timestamp", bucket_seconds))
-        .withColumn("_context", F.lit(False))
+    timed = readings.withColumn("_t", F.unix_micros("timestamp")).withColumn(
+        "_own", time_bucket("timestamp", bucket_seconds)
     )
-    halo_start = (F.col("_bucket") + 1) * F.lit(bucket_us) - F.lit(gap_us)
-    halo = base.where(F.col("_t") >= halo_start).withColumns(
-        {"_bucket": F.col("_bucket") + 1, "_context": F.lit(True)}
+    halo_start = (F.col("_own") + 1) * F.lit(bucket_us) - F.lit(gap_us)
+    # One scan: each reading belongs to its own day, and a reading in the last gap of a day is
+    # also context for the next day.
+    days = F.when(F.col("_t") >= halo_start, F.array(F.col("_own"), F.col("_own") + 1)).otherwise(
+        F.array(F.col("_own"))
     )
+    spread = timed.withColumn("_bucket", F.explode(days)).withColumn(
+        "_context", F.col("_bucket") != F.col("_own")
+    )
+    base = timed.withColumn("_bucket", F.col("_own"))
 
     reading = F.struct(
         F.col("_t").alias("t"), F.col("id").alias("id"), F.col("fuel_level").alias("level")
@@ -121,7 +125,7 @@ def fuel_theft_alerts(
         F.lit(True).alias("_context"),
     )
 
-    extended = base.unionByName(halo).unionByName(anchors)
+    extended = spread.drop("_own").unionByName(anchors)
     in_order = Window.partitionBy("device_id", "_bucket").orderBy("_t", "id")
     old_enough = (
         Window.partitionBy("device_id", "_bucket")
