@@ -268,6 +268,19 @@ def run_totals(kept: DataFrame) -> DataFrame:
     )
 
 
+def journeys_with_start_frame(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Journeys from flat frames plus ``start_frame_id``, the id of each journey's first frame."""
+    kept = run_frames_from_flat(flat, bucket_seconds).where(F.col("ignition"))
+    runs = _run_values(kept)
+    return run_totals(kept).join(
+        runs.select(
+            journey_id("device_id", "start_timestamp", "start_frame_id").alias("id"),
+            "start_frame_id",
+        ),
+        "id",
+    )
+
+
 def journeys(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Raw telemetry frames to journeys (13 columns, ``label`` empty)."""
     return run_totals(kept_run_frames(frames, bucket_seconds))
