@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import stable_id
 from fleetpulse.operators.frames import timed_frames
 from fleetpulse.operators.journeys import DAY_SECONDS, time_bucket
-from fleetpulse.schemas import ALERT_COLUMNS, FUEL_ALERT_VALUE, FUEL_TYPE, THROTTLE_TYPE
+from fleetpulse.schemas import FUEL_ALERT_VALUE, FUEL_TYPE, THROTTLE_TYPE
 
 THROTTLE_THRESHOLD = 20
 FUEL_DROP = 5
@@ -160,7 +160,3 @@ def fuel_theft_events(frames: DataFrame, **options) -> DataFrame:
     """Suspected fuel-theft alerts from raw telemetry frames."""
     return fuel_theft_alerts(fuel_readings(frames), **options)
 
-
-def as_alerts(df: DataFrame) -> DataFrame:
-    """Project onto the eight alert columns in order."""
-    return df.select(*ALERT_COLUMNS)

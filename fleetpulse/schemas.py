@@ -150,7 +150,6 @@ JOURNEY_REQUIRED = [
     "start_location_latitude",
     "start_location_longitude",
 ]
-ALERT_REQUIRED = ["id", "device_id", "created", "type_id"]
 STORED_FRAME_REQUIRED = ["id", "device_id", "created", "received"]
 
 # Alert kinds stored in ``type_id``.
