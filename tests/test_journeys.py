@@ -156,3 +156,73 @@ def test_repartitioned_input_changes_nothing(spark, small_tables):
     shuffled = frames.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
     a, b = J.journeys(frames), J.journeys(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def brute_force_journeys(rows):
+    """The journey rules applied literally, in plain Python, to (device, t, id, ign, located,
+    address, odometer, fuel_used) tuples."""
+    out = []
+    for device in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == device and r[4]), key=lambda r: (r[1], r[2]))
+        prev_ign, run, kept = None, 0, []
+        for i, r in enumerate(seq):
+            ign = r[3]
+            if ign is None:
+                changed = None
+            elif i == 0 or prev_ign is None:
+                changed = 0
+            else:
+                changed = int(ign != prev_ign)
+            prev_ign = ign
+            if ign is True:
+                run += changed
+                kept.append((run, r))
+        runs = {}
+        for run_no, r in kept:
+            runs.setdefault(run_no, []).append(r)
+        for frames in runs.values():
+            distance = consumption = 0
+            for a, b in zip(frames, frames[1:]):
+                if a[6] is not None and b[6] is not None:
+                    distance += b[6] - a[6]
+                if a[7] is not None and b[7] is not None:
+                    consumption += b[7] - a[7]
+            addresses = [f[5] for f in frames if f[5] is not None]
+            out.append((device, frames[0][1], frames[0][5], frames[-1][1],
+                        addresses[-1] if addresses else None, distance, consumption))
+    return sorted(out, key=str)
+
+
+def test_journeys_equal_brute_force_on_random_vehicles(spark):
+    import random
+
+    # Made-up vehicles with ties, unknown ignition, frames without a fix and counter resets.
+    rng = random.Random(11)
+    rows, frames = [], []
+    for d in range(3):
+        t, odo, fuel = 0, 1000, 50
+        for i in range(300):
+            t += rng.choice([0, 0, 30, 60, 600, 2400, 7200])
+            odo = 5 if rng.random() < 0.02 else odo + rng.randint(0, 900)
+            fuel += rng.randint(0, 40)
+            ign = rng.choice([True, True, True, False, False, None])
+            located = rng.random() > 0.08
+            address = None if rng.random() < 0.2 else f"street {rng.randint(0, 9)}"
+            o = None if rng.random() < 0.1 else odo
+            f = None if rng.random() < 0.1 else fuel
+            fid = d * 1000 + rng.randint(0, 999)
+            rows.append((DEVICE + d, t, fid, ign, located, address, o, f))
+            frames.append(frame(fid, DEVICE + d, t, ignition=ign, located=located, address=address,
+                                odometer=o, fuel_used=f))
+    expected = brute_force_journeys(rows)
+    got = J.journeys(frames_df(spark, frames), bucket_seconds=3_600).collect()
+    from tests.conftest import BASE_EPOCH
+
+    seen = sorted(
+        ((r.device_id, round(r.start_timestamp.timestamp()) - BASE_EPOCH, r.start_location_address,
+          round(r.end_timestamp.timestamp()) - BASE_EPOCH, r.end_location_address, r.distance,
+          r.consumption) for r in got),
+        key=str,
+    )
+    assert len(expected) > 30
+    assert seen == expected
