@@ -36,3 +36,25 @@ def test_batch_alerts_and_journeys_stay_in_the_jvm(spark, small_tables):
 
 def test_throttle_alerts_need_no_shuffle(spark, small_tables):
     assert "Exchange" not in _plan(alerts.throttle_events(spark, small_tables))
+
+
+def test_one_vehicle_is_spread_over_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators import alerts as A
+    from fleetpulse.operators import journeys as J
+    from tests.conftest import frame, frames_df
+
+    # One made-up vehicle reporting every 20 minutes for 20 days.
+    rows = [frame(i, 42, 1200 * i, ignition=(i // 3) % 2 == 0, fuel_level=90 - i % 7)
+            for i in range(20 * 72)]
+    frames = frames_df(spark, rows)
+    # Tiny test data would otherwise be merged into one task by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        annotated = J.run_frames(frames).select(F.spark_partition_id().alias("p"))
+        assert annotated.distinct().count() > 3
+        scored = A.fuel_theft_alerts(A.fuel_readings(frames), min_drop=0)
+        assert scored.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
