@@ -128,3 +128,18 @@ def test_route_features_are_the_coordinates(spark, small_tables):
         plans.training_rows(spark, small_tables).select("id", *R.COORDINATES), "id"
     ).collect()
     assert rows and all(list(r.features) == [r[c] for c in R.COORDINATES] for r in rows)
+
+
+def test_label_index_equals_count_and_sort(spark, small_tables):
+    from collections import Counter
+
+    rows = plans.training_rows(spark, small_tables).select("label").collect()
+    counts = Counter(r.label for r in rows)
+    order = sorted(counts, key=lambda label: (-counts[label], [ord(c) for c in label]))
+    got = {r.label: (r.label_ind, r.seen) for r in plans.index_route_labels(spark, small_tables).collect()}
+    for index, label in enumerate(order):
+        assert got[label] == (float(index), True)
+    for label, (index, seen) in got.items():
+        if label not in counts:
+            assert (index, seen) == (float(len(order)), False)
+    assert {"", "unknown"} <= set(got)
