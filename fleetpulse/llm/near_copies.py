@@ -12,7 +12,8 @@ shared shingle in their prefix and drop out before anything is compared.
    group. Groups that share a prefix shingle are compared through a few leaders, and linked classes
    are merged into components.
 3. Only classes that share a prefix shingle and are still in different components are then compared
-   one by one, so that large groups of copies cost no pairs within them, and no link is lost.
+   with each other, in blocks, so that large groups of copies cost no pairs within them, and no link
+   between components is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
@@ -33,6 +34,7 @@ from fleetpulse.llm.words import distinct_sorted, shingle_hashes, word_hashes
 _CELL_BITS = 20
 _HOT = np.uint32(0xFFFFFFFF)
 _CHUNK_BYTES = 8 << 20
+_BLOCK_BYTES = 16 << 20
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -199,6 +201,62 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _links_between_parts(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between classes that share a prefix shingle but are in different parts.
+
+    Of a shingle's classes, those in its largest part need no comparison among themselves. All others
+    meet every class of the shingle, in blocks of about ``_BLOCK_BYTES``, however many there are. A
+    block returns links that connect its parts, not all pairs.
+    """
+    sized = placed.join(classes.select("class", F.length("shared").alias("bytes")), "class")
+    parts = sized.groupBy("token", "part").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+
+    def blocks(size: Column) -> Column:
+        return F.greatest(F.ceil(size / _BLOCK_BYTES), F.lit(1))
+
+    open_tokens = (
+        parts.groupBy("token")
+        .agg(F.max_by(F.struct("part", "bytes"), "size").alias("main"), F.sum("bytes").alias("bytes"), F.count("*").alias("parts"))
+        .filter("parts > 1")
+        .select("token", F.col("main.part").alias("main"), blocks(F.col("bytes")).alias("ys"), blocks(F.col("bytes") - F.col("main.bytes")).alias("xs"))
+    )
+    rows = placed.join(open_tokens, "token")
+    own = F.xxhash64("class")
+    tail = ["class", "n", "at", "part"]
+    x = rows.filter("part != main").select(
+        "token", F.pmod(own, "xs").alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("ys") - 1)).alias("j"), F.lit(True).alias("is_x"), *tail
+    )
+    y = rows.select(
+        "token", F.explode(F.sequence(F.lit(0).cast("long"), F.col("xs") - 1)).alias("i"), F.pmod(own, "ys").alias("j"), F.lit(False).alias("is_x"), *tail
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        is_x, names, n, at, part = (table[c].to_numpy() for c in ("is_x", "class", "n", "at", "part"))
+        sets = [np.frombuffer(s, np.uint64) for s in table["shared"].to_pylist()]
+        part, links = part.copy(), []
+        others = np.flatnonzero(~is_x)
+        for k in np.flatnonzero(is_x):
+            total = n[others] + n[k]
+            needed = -(-percent * total // (100 + percent))
+            able = (part[others] != part[k]) & (np.minimum(n[others] - at[others], n[k] - at[k]) >= needed)
+            able &= np.minimum(n[others], n[k]) * 100 >= percent * np.maximum(n[others], n[k])
+            near = others[able]
+            if len(near):
+                mine, theirs = np.sort(sets[k]), np.concatenate([sets[o] for o in near])
+                found = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                common = np.add.reduceat(found.astype(np.int64), np.cumsum([0, *(len(sets[o]) for o in near[:-1])]))
+                for o in near[100 * common >= percent * (total[able] - common)]:
+                    if part[o] != part[k]:
+                        links.append((names[k], names[o]))
+                        part[part == part[o]] = part[k]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return (
+        x.union(y).join(classes.select("class", "shared"), "class").groupBy("token", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    )
+
+
 def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, leaders: int = 4) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -254,27 +312,7 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, lead
         ),
         "placed-classes",
     )
-    parts = placed.groupBy("token", "part").agg(F.count("*").alias("size"))
-    main = parts.groupBy("token").agg(F.max_by("part", "size").alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    open_rows = placed.join(main.select("token", "main"), "token")
-    x, y = open_rows.filter("part != main").alias("x"), open_rows.alias("y")
-    total = F.col("x.n") + F.col("y.n")
-    enough = -F.floor(-percent * total / (100 + percent))  # common shingles that a link needs
-    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    across = (
-        x.join(
-            y,
-            (F.col("x.token") == F.col("y.token"))
-            & (F.col("x.part") != F.col("y.part"))
-            & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
-            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (rest >= enough),
-        )
-        .select(F.col("x.class").alias("x"), F.col("y.class").alias("y"))
-        .select(*near)
-        .distinct()
-    )
-    more = _verified(across.join(stars, ["a", "b"], "left_anti"), classes, percent)
+    more = stored(_links_between_parts(placed, classes, percent), "late-links")
     copies = members.join(firsts, "key").filter("doc_id != class").select(F.col("doc_id").alias("a"), F.col("class").alias("b"))
     found = connected_components(links.union(more).union(copies))
     return sets.join(found, F.col("doc_id") == F.col("node"), "left").select(
