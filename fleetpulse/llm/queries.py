@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import lines, mixing, near_copies, packing, quality, url_rules
+from fleetpulse.llm import classifier, embeddings, lines, mixing, near_copies, packing, passages, quality, url_rules, warc
 from fleetpulse.sources.tables import read_table
 
 # Host, beginning of the path, verdict. The longest rule that fits a URL decides.
@@ -61,3 +61,26 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_plan(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", F.size("copies").alias("n_copies")
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What WARC archives of all pages say of each page after they are read back."""
+    return warc.archived_pages(read_table(spark, tables_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, from a classifier that a fifth of the documents never trains."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = classifier.train(docs, labels.filter(~held_out))
+    return classifier.scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding vector among vectors of almost its direction."""
+    return embeddings.near_vector_links(read_table(spark, tables_dir, "embeddings"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with others."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))
