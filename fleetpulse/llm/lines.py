@@ -161,5 +161,6 @@ def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
             columns[text_at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(gone, pa.int64())], names)
 
-    joined = base.join(bitmaps, "doc_id", "left").select(*base.columns, "dropped")
+    # bitmaps grow with the corpus, so they are never broadcast
+    joined = base.join(bitmaps.hint("merge"), "doc_id", "left").select(*base.columns, "dropped")
     return joined.mapInArrow(apply, base.schema.add("n_lines", "long").add("n_dropped", "long"))
