@@ -116,7 +116,7 @@ def mix_plan(
     rows = []
     for i, source in enumerate(order):
         shard_of = np.repeat(np.arange(shards), quotas[:, i]).tolist()
-        copies: dict[int, list[int]] = {block: [] for block in by_source[source]}
+        copies: dict[int, list[int]] = {block: [] for block in sorted(by_source[source])}
         for block, shard in zip(slots[i], shard_of):
             copies[block].append(shard)
         part, budget = split.get(source, (None, 0))
