@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape: date, 'T', time, an optional fraction of 1 to 9 digits, then 'Z'.
-ISO_UTC_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d{1,9})?Z$"
+ISO_UTC_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d{1,9})?Z\z"
 
 
 def parse_iso_utc(text: Column | str) -> Column:
@@ -23,12 +23,12 @@ def parse_iso_utc(text: Column | str) -> Column:
     seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.coalesce(fraction, F.lit("000000")))
 
     def number(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
     return F.when(
         text.rlike(ISO_UTC_SHAPE),
         F.try_make_timestamp(
             number(1, 4), number(6, 2), number(9, 2), number(12, 2), number(15, 2),
-            seconds.cast("decimal(8,6)"), F.lit("UTC"),
+            seconds.try_cast("decimal(8,6)"), F.lit("UTC"),
         ),
     ).cast("timestamp")

@@ -7,8 +7,11 @@ reader prune the rest of the nested schema.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.functions import parse_iso_utc
 
@@ -43,6 +46,36 @@ def flat_frames(frames: DataFrame) -> DataFrame:
     )
 
 
+def _leaf_paths(kind: StructType, above: str = "") -> list[str]:
+    """Dotted paths of all fields that are not structs themselves."""
+    paths = []
+    for field in kind.fields:
+        path = above + field.name
+        paths += _leaf_paths(field.dataType, path + ".") if isinstance(field.dataType, StructType) else [path]
+    return paths
+
+
+def wide_frames(frames: DataFrame) -> DataFrame:
+    """Every frame with all its fields as flat columns, named by their paths in snake case.
+
+    The device time is parsed, ``device_id`` is a number, and address and coordinates are
+    ``location_address``, ``location_latitude`` and ``location_longitude`` at the end. No row is dropped.
+    """
+    own = {"timestamp": parse_iso_utc(F.col("timestamp"))}
+    last = {
+        "device_id": device_id_of(F.col("attributes.deviceId")),
+        "location_address": F.col("gnss.address"),
+        "location_latitude": F.col("gnss.coordinate.lat"),
+        "location_longitude": F.col("gnss.coordinate.lng"),
+    }
+    moved = {"attributes.deviceId", "gnss.address", "gnss.coordinate.lat", "gnss.coordinate.lng"}
+    kept = [path for path in _leaf_paths(frames.schema) if path not in moved]
+    flat = [
+        own.get(path, F.col(path)).alias(re.sub("([A-Z])", r"_\1", path).lower().replace(".", "_")) for path in kept
+    ]
+    return frames.select(*flat, *(value.alias(name) for name, value in last.items()))
+
+
 def timed_frames(frames: DataFrame) -> DataFrame:
     """:func:`flat_frames` restricted to rows with a vehicle key and a readable device time."""
     return flat_frames(frames).where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())

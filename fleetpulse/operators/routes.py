@@ -150,15 +150,14 @@ def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
             settings.append((reg, iters))
     evaluator = MulticlassClassificationEvaluator(labelCol="label_ind", predictionCol="prediction",
                                                   metricName="f1")
-    rows = train_side.select("label", *COORDINATES)
+    # folds follow from the rows themselves, so that scores don't depend on how they are spread
+    fold = F.pmod(F.xxhash64("label", *COORDINATES, F.lit(seed)), F.lit(folds)).cast("int")
+    rows = train_side.select("label", *COORDINATES, fold.alias("fold"))
     indexer_model = indexer.fit(rows)
-    prepared = assembler.transform(indexer_model.transform(rows)).select("label_ind", "features")
+    prepared = assembler.transform(indexer_model.transform(rows)).select("label_ind", "features", "fold")
     prepared = prepared.persist()
-    # Nine fits run side by side and each optimizer step is a job over all partitions of the
-    # rows, so each fit gets about its share of the cores, and no partition under ~200k rows.
-    cores = train_side.sparkSession.sparkContext.defaultParallelism
-    by_rows = -(-prepared.count() // ROWS_PER_FIT_PARTITION)
-    wanted = max(1, min(by_rows, cores // parallelism))
+    # Each optimizer step is a job over all partitions, so they are sized by rows, not by cores.
+    wanted = max(1, -(-prepared.count() // ROWS_PER_FIT_PARTITION))
     if wanted < prepared.rdd.getNumPartitions():
         sized = prepared.coalesce(wanted).persist()
         sized.count()
@@ -166,7 +165,7 @@ def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
         prepared = sized
     try:
         tuned = CrossValidator(estimator=regression, estimatorParamMaps=grid, evaluator=evaluator,
-                               numFolds=folds, seed=seed, parallelism=parallelism).fit(prepared)
+                               numFolds=folds, seed=seed, foldCol="fold", parallelism=parallelism).fit(prepared)
     finally:
         prepared.unpersist()
     scores = [float(m) for m in tuned.avgMetrics]
@@ -205,27 +204,19 @@ def label_journeys(model: PipelineModel, journeys: DataFrame, confidence: float
     ``only_unlabelled`` only rows whose label is null or empty change. Rows keep their order of
     columns; nothing is shuffled.
     """
+    own = F.struct(*COORDINATES)
+    filled = journeys.withColumn("_own", own).withColumns(
+        {c: F.coalesce(c, F.lit(0.0)) for c in COORDINATES}
+    )
     complete = F.lit(True)
     for c in COORDINATES:
-        complete = complete & F.col(c).isNotNull()
-    target = (F.col("label").isNull() | (F.col("label") == "")) if only_unlabelled else F.lit(True)
-    to_score = journeys.where(complete & target)
-    scored = predict_routes(model, to_score)
+        complete = complete & F.col(f"_own.{c}").isNotNull()
     confident = (F.col("top_probability") >= confidence) & (F.col("predicted") != F.lit(UNKNOWN))
-    labelled = scored.withColumn(
-        "label", F.when(confident, F.col("predicted")).otherwise(F.lit(UNKNOWN))
-    ).select(*journeys.columns)
-    rest = journeys.where(~(complete & target))
-    if not only_unlabelled:
-        rest = rest.withColumn("label", F.lit(UNKNOWN))
-    else:
-        rest = rest.withColumn(
-            "label",
-            F.when(F.col("label").isNull() | (F.col("label") == ""), F.lit(UNKNOWN)).otherwise(
-                F.col("label")
-            ),
-        )
-    return labelled.unionByName(rest.select(*journeys.columns))
+    label = F.when(complete & confident, F.col("predicted")).otherwise(F.lit(UNKNOWN))
+    if only_unlabelled:
+        label = F.when(F.col("label").isNull() | (F.col("label") == ""), label).otherwise(F.col("label"))
+    restored = {c: F.col(f"_own.{c}") for c in COORDINATES}
+    return predict_routes(model, filled).withColumns({"label": label} | restored).select(*journeys.columns)
 
 
 def evaluate(model: PipelineModel, test_side: DataFrame) -> dict[str, float]:

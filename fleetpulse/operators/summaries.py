@@ -6,7 +6,7 @@ of the data is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import parse_iso_utc
@@ -250,3 +250,22 @@ def alerts_in_journeys(alerts: DataFrame, journey_rows: DataFrame,
     )
     return picked.select("id", "device_id", "created", "journey_id",
                          F.col("journey_id").isNull().alias("parked"))
+
+
+def vehicle_stops(journeys: DataFrame) -> DataFrame:
+    """Where and how long each vehicle stood between two of its journeys.
+
+    One row per journey that another of the same vehicle follows; the last one may still be under way.
+    """
+    following = F.lead("start_timestamp").over(Window.partitionBy("device_id").orderBy("start_timestamp"))
+    stops = journeys.withColumn("stop_end", following).where(F.col("stop_end").isNotNull())
+    seconds = (F.unix_micros("stop_end") - F.unix_micros("end_timestamp")) / 1_000_000
+    return stops.select(
+        "device_id",
+        F.col("end_timestamp").alias("stop_start"),
+        "stop_end",
+        seconds.alias("duration_s"),
+        F.col("end_location_address").alias("location_address"),
+        F.col("end_location_latitude").alias("location_latitude"),
+        F.col("end_location_longitude").alias("location_longitude"),
+    )

@@ -30,6 +30,11 @@ def fuel_theft_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.alerts_in_journeys(A.fuel_theft_events(frames), J.journeys(frames))
 
 
+def vehicle_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and length of every stop between two journeys of a vehicle."""
+    return S.vehicle_stops(J.journeys(_frames(spark, tables_dir)))
+
+
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and UTC day: journeys, distance, fuel, heavy-throttle and fuel-theft alerts."""
     frames = _frames(spark, tables_dir)

@@ -8,7 +8,7 @@ from fleetpulse.operators import journeys as J
 from fleetpulse.operators import lookups as L
 from fleetpulse.operators import stored as ST
 from fleetpulse.operators import views as V
-from fleetpulse.operators.frames import parse_frame_times
+from fleetpulse.operators.frames import parse_frame_times, wide_frames
 from fleetpulse.plans.expected_sql import JOURNEYS_CTE, iso_utc_sql
 from fleetpulse.sources import read_table
 
@@ -22,6 +22,11 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_frame_times(_frames(spark, tables_dir))
 
 
+def flatten_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw frame with all its fields as flat columns, parsed time and numeric vehicle id."""
+    return wide_frames(_frames(spark, tables_dir))
+
+
 def stored_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat 13-column stored-frames table built from raw frames."""
     return ST.stored_frames(_frames(spark, tables_dir))

@@ -134,14 +134,21 @@ def message_problem(value: Column | str = "value") -> Column:
 
     def has_mismatch(parsed: Column) -> Column:
         found = F.lit(False)
-        for path, _ in FRAME_PATHS:
+        for path, kind in FRAME_PATHS:
             raw = _typed_field(parsed[f"text{len(path.split('.'))}"], path)
-            found = found | (raw.isNotNull() & _typed_field(parsed["typed"], path).isNull())
+            typed = _typed_field(parsed["typed"], path)
+            lost = typed.isNull()
+            if isinstance(kind, T.DoubleType):  # the reader takes the texts "NaN" and "Infinity"
+                lost = lost | F.isnan(typed) | (F.abs(typed) == float("inf"))
+            found = found | (raw.isNotNull() & lost)
         return found
 
     mismatch = F.element_at(F.transform(F.array(parses), has_mismatch), 1)
-    trimmed = F.trim(text)
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(text).isNotNull()
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # nothing follows it
+    is_object = (
+        trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(text).isNotNull() & alone
+    )
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
