@@ -1,19 +1,42 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, as a table, and all but the last return
-documents again: their columns are those of the input, with ``n_chars`` following the text.
+documents again: their columns are those of the input, with ``n_chars`` following the text. A stage's
+result must be written before the next stage begins, which removes the working tables behind it.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import lines, mixing, near_copies, packing, quality
 from fleetpulse.llm.queries import tokenizer_file
-from fleetpulse.llm.storage import stored
+from fleetpulse.llm.storage import discard, folders_made, stored
 from fleetpulse.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+_used: list[str] = []  # working tables behind the last stage's result
+
+
+def _stage(make: Stage) -> Stage:
+    """A stage that first removes the working tables of the stage before."""
+
+    @functools.wraps(make)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        discard(spark, _used)
+        before = folders_made()
+        result = make(spark, docs, sf_dir)
+        _used[:] = [folder for folder in folders_made() if folder not in before]
+        return result
+
+    return run_stage
+
 
 def _documents(changed: DataFrame, like: DataFrame) -> DataFrame:
     """The columns of ``like``, with the number of characters brought up to date if there is one."""
@@ -22,27 +45,32 @@ def _documents(changed: DataFrame, like: DataFrame) -> DataFrame:
     return changed.select(*like.columns)
 
 
+@_stage
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a source that mostly does."""
     return quality.judge_documents(docs).filter("kept").select(*docs.columns)
 
 
+@_stage
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long lines that many of them share."""
     return _documents(lines.without_shared_lines(docs), docs)
 
 
+@_stage
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     groups = near_copies.near_copy_components(docs)
     return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
+@_stage
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of all sources in their target shares; repeated ones appear once for each copy."""
     return _documents(mixing.mixed_documents(docs, mixing.mix_plan(docs)), docs)
 
 
+@_stage
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of every document piece in training sequences."""
     return packing.pack_documents(docs, tokenizer_file())

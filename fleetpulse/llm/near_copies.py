@@ -35,6 +35,7 @@ _CELL_BITS = 20
 _HOT = np.uint32(0xFFFFFFFF)
 _CHUNK_BYTES = 8 << 20
 _BLOCK_BYTES = 16 << 20
+_FEW_PAIRS = 2000
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -204,9 +205,10 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _links_between_parts(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between classes that share a prefix shingle but are in different parts.
 
-    Of a shingle's classes, those in its largest part need no comparison among themselves. All others
-    meet every class of the shingle, in blocks of about ``_BLOCK_BYTES``, however many there are. A
-    block returns links that connect its parts, not all pairs.
+    Of a shingle's classes, those in its largest part need no comparison among themselves; all others
+    meet every class of the shingle. Where that makes few pairs, distinct pairs are compared. Shingles
+    with more than ``_FEW_PAIRS`` are compared in blocks of about ``_BLOCK_BYTES``, which return links
+    that connect their parts instead of all pairs.
     """
     sized = placed.join(classes.select("class", F.length("shared").alias("bytes")), "class")
     parts = sized.groupBy("token", "part").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
@@ -214,13 +216,35 @@ def _links_between_parts(placed: DataFrame, classes: DataFrame, percent: int) ->
     def blocks(size: Column) -> Column:
         return F.greatest(F.ceil(size / _BLOCK_BYTES), F.lit(1))
 
-    open_tokens = (
+    main = F.max_by(F.struct("part", "bytes", "size"), "size").alias("main")
+    all_rows, all_bytes, others = F.col("size"), F.col("bytes"), F.col("size") - F.col("main.size")
+    open_tokens = stored(
         parts.groupBy("token")
-        .agg(F.max_by(F.struct("part", "bytes"), "size").alias("main"), F.sum("bytes").alias("bytes"), F.count("*").alias("parts"))
+        .agg(main, F.sum("bytes").alias("bytes"), F.sum("size").alias("size"), F.count("*").alias("parts"))
         .filter("parts > 1")
-        .select("token", F.col("main.part").alias("main"), blocks(F.col("bytes")).alias("ys"), blocks(F.col("bytes") - F.col("main.bytes")).alias("xs"))
+        .select(
+            "token",
+            F.col("main.part").alias("main"),
+            blocks(all_bytes).alias("ys"),
+            blocks(all_bytes - F.col("main.bytes")).alias("xs"),
+            (others * all_rows <= _FEW_PAIRS).alias("few"),
+        ),
+        "open-shingles",
     )
-    rows = placed.join(open_tokens, "token")
+    few = placed.join(open_tokens.filter("few").select("token", "main"), "token")
+    left, right = few.filter("part != main").alias("x"), few.alias("y")
+    needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+    pairs = left.join(
+        right,
+        (F.col("x.token") == F.col("y.token"))
+        & (F.col("x.part") != F.col("y.part"))
+        & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= needed),
+    ).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
+    close = _verified(pairs.distinct(), classes, percent)
+
+    rows = placed.join(open_tokens.filter("NOT few"), "token")
     own = F.xxhash64("class")
     tail = ["class", "n", "at", "part"]
     x = rows.filter("part != main").select(
@@ -252,9 +276,8 @@ def _links_between_parts(placed: DataFrame, classes: DataFrame, percent: int) ->
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return (
-        x.union(y).join(classes.select("class", "shared"), "class").groupBy("token", "i", "j").applyInArrow(compare, "a long, b long").distinct()
-    )
+    met = x.union(y).join(classes.select("class", "shared"), "class").groupBy("token", "i", "j")
+    return close.union(met.applyInArrow(compare, "a long, b long").distinct())
 
 
 def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, leaders: int = 4) -> DataFrame:

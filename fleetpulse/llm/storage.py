@@ -1,7 +1,8 @@
 """Intermediate tables in the shared checkpoint folder.
 
 A step that several later steps read is written once as Parquet, so that a lost executor costs only
-its running tasks and no step is computed twice. The folders are removed when the application ends.
+its running tasks and no step is computed twice. The folders are removed when the application ends, or
+before that by :func:`discard`.
 """
 
 from __future__ import annotations
@@ -11,6 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.session import new_work_dir
 
 
+_made: list[str] = []
+
+
+def folders_made() -> list[str]:
+    """All folders that this process has made and not discarded, in order."""
+    return list(_made)
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that this process made, once nothing reads them any more."""
+    for folder in [f for f in _made if f in folders]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _made.remove(folder)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared checkpoint folder, deleted when the application ends."""
     folder = new_work_dir(spark, purpose)
@@ -18,6 +35,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _made.append(folder)
     return folder
 
 

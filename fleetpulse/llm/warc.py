@@ -213,7 +213,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
-    return archives.repartition("archive").mapInArrow(read, from_arrow_schema(RECORDS))
+    return archives.repartition(max(archives.count(), 1)).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def archived_pages(pages: DataFrame, date: str = "2026-03-02T00:00:00Z") -> DataFrame:
