@@ -56,6 +56,7 @@ def frequent_cells(docs: DataFrame, size: int, least_docs: int = 1000, share: fl
     A shingle in more than ``share`` of all documents (and over ``least_docs``) always falls in such a
     cell. Tasks report only cells that could matter, and at most the whole table reaches the driver.
     """
+    share = max(share, least_docs / max(docs.count(), 1))  # a task's own limit, however few documents it has
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, n_docs = np.zeros(1 << _CELL_BITS, np.int64), 0
