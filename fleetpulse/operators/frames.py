@@ -55,6 +55,32 @@ def _leaf_paths(kind: StructType, above: str = "") -> list[str]:
     return paths
 
 
+def _snake(path: str) -> str:
+    return re.sub("([A-Z])", r"_\1", path).lower().replace(".", "_")
+
+
+def leaf_columns(kind: StructType) -> list[Column]:
+    """Every leaf field of a nested frame as a column named by its path in snake case."""
+    return [F.col(path).alias(_snake(path)) for path in _leaf_paths(kind)]
+
+
+def dedupe_frames(frames: DataFrame) -> DataFrame:
+    """One flat row per frame, however often it was delivered, with the first receipt time.
+
+    Rows that agree in everything but ``server`` are deliveries of one frame. The first has the earliest
+    readable receipt time, then the smallest text. One aggregation; repeats are combined before the shuffle.
+    """
+    receipt = F.col("server.timestamp")
+    received = parse_iso_utc(receipt)
+    first = F.min(
+        F.struct(received.isNull().alias("unread"), received.alias("at"), receipt.isNull().alias("missing"), receipt.alias("timestamp"))
+    )
+    content = [c for c in frames.columns if c != "server"]
+    frame = frames.groupBy(*content).agg(first.alias("_first"))
+    whole = frame.withColumn("server", F.struct(F.col("_first.timestamp").alias("timestamp")))
+    return whole.select(*leaf_columns(frames.schema))
+
+
 def wide_frames(frames: DataFrame) -> DataFrame:
     """Every frame with all its fields as flat columns, named by their paths in snake case.
 
@@ -71,7 +97,7 @@ def wide_frames(frames: DataFrame) -> DataFrame:
     moved = {"attributes.deviceId", "gnss.address", "gnss.coordinate.lat", "gnss.coordinate.lng"}
     kept = [path for path in _leaf_paths(frames.schema) if path not in moved]
     flat = [
-        own.get(path, F.col(path)).alias(re.sub("([A-Z])", r"_\1", path).lower().replace(".", "_")) for path in kept
+        own.get(path, F.col(path)).alias(_snake(path)) for path in kept
     ]
     return frames.select(*flat, *(value.alias(name) for name, value in last.items()))
 

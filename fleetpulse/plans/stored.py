@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.operators import frames
 from fleetpulse.operators import journeys as J
 from fleetpulse.operators import lookups as L
 from fleetpulse.operators import stored as ST
@@ -27,6 +28,11 @@ def flatten_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_frames(_frames(spark, tables_dir))
 
 
+def dedupe_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frame once, however often it was delivered, with its first receipt time."""
+    return frames.dedupe_frames(read_table(spark, tables_dir, "telemetry_frames"))
+
+
 def stored_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat 13-column stored-frames table built from raw frames."""
     return ST.stored_frames(_frames(spark, tables_dir))

@@ -111,6 +111,28 @@ def _text_schema(schema: T.StructType, depth: int) -> T.StructType:
 _DEPTH = max(len(p.split(".")) for p, _ in FRAME_PATHS)
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one complete JSON object, white space around it allowed."""
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # nothing follows it
+    return trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(text).isNotNull() & alone
+
+
+def readable_frames(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``frame``: what is readable of each message, with the declared schema.
+
+    Invalid UTF-8 bytes read as U+FFFD. A value that its field's type cannot hold is null and the rest
+    stays; a value that is not one complete JSON object gives a null frame. Every record keeps its row.
+    """
+    text = F.make_valid_utf8(value_text(value))
+    return messages.withColumn("frame", F.from_json(F.when(is_one_object(text), text), FRAME_SCHEMA))
+
+
+def number_or_null(value: Column) -> Column:
+    """Null for NaN and infinity, which the JSON reader makes of texts and JSON has no numbers for."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def message_problem(value: Column | str = "value") -> Column:
     """Why a message cannot be decoded cleanly, or null for a clean one.
 
@@ -144,15 +166,10 @@ def message_problem(value: Column | str = "value") -> Column:
         return found
 
     mismatch = F.element_at(F.transform(F.array(parses), has_mismatch), 1)
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # nothing follows it
-    is_object = (
-        trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(text).isNotNull() & alone
-    )
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed_json"))
+        .when(~F.coalesce(is_one_object(text), F.lit(False)), F.lit("malformed_json"))
         .when(mismatch, F.lit("type_mismatch"))
     )
 

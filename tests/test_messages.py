@@ -119,3 +119,21 @@ def test_inferred_schema_of_made_up_dump(spark, scratch_dir):
     assert rows["can.fuel.level"] == ("STRING", True)
     assert rows["x"] == ("STRING", False)
     assert rows["_corrupt_record"] == ("STRING", False)
+
+
+def test_decoding_keeps_what_is_readable(spark, scratch_dir):
+    # Made-up values: wrong types, cut-off and blank records, Latin-1 text, two objects in one value.
+    values = [
+        b'{"id": 7, "version": 2, "can": {"fuel": {"level": "55"}}, "gnss": {"speed": 3, "altitude": "NaN"}}',
+        b'{"id": 1.5, "gnss": "x", "ignition": {"status": true}}', b'{"id": 3', b" \n", None,
+        b'{"gnss": {"address": "ni\xf1o"}}', b'{"id": 1}{"id": 2}', b'{"id": 4,\n "ID": 5}\n',
+    ]
+    rows = [("telemetry", 0, i, v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, MESSAGE_DDL)
+    messages.write.parquet(os.path.join(scratch_dir, "telemetry_messages.parquet"))
+    got = {r.offset: r for r in plans.decode_messages(spark, scratch_dir).collect()}
+    assert [got[i].id for i in range(8)] == [7, None, None, None, None, None, None, 4]
+    assert (got[0].version, got[0].can_fuel_level, got[0].gnss_speed, got[0].gnss_altitude) == ("2", None, 3, None)
+    assert got[1].ignition_status is True and got[5].gnss_address == "ni\ufffdo"
+    merged = plans.merge_telemetry(spark, scratch_dir).collect()
+    assert sorted(str(r.id) for r in merged) == ["4", "7", "None", "None", "None", "None"]
