@@ -9,37 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The declared telemetry frame, as Spark DDL.
-FRAME_DDL = """
-id BIGINT,
-version STRING,
-timestamp STRING,
-server STRUCT<timestamp: STRING>,
-attributes STRUCT<tenantId: STRING, deviceId: STRING, manufacturer: STRING, model: STRING,
-                  identifier: STRING>,
-device STRUCT<battery: STRUCT<voltage: DOUBLE, level: BIGINT>, mileage: STRUCT<distance: BIGINT>>,
-can STRUCT<
-  vehicle: STRUCT<
-    mileage: STRUCT<distance: BIGINT>,
-    pedals: STRUCT<throttle: STRUCT<level: INT>>,
-    cruise: STRUCT<status: BOOLEAN>,
-    handBrake: STRUCT<status: BOOLEAN>,
-    doors: STRUCT<indicator: STRUCT<status: BOOLEAN>>,
-    lights: STRUCT<hazard: STRUCT<status: BOOLEAN>, fog: STRUCT<status: BOOLEAN>>,
-    seatBelts: STRUCT<indicator: STRUCT<status: BOOLEAN>>,
-    beams: STRUCT<high: STRUCT<status: BOOLEAN>>,
-    lock: STRUCT<central: STRUCT<status: BOOLEAN>>,
-    gear: STRUCT<reverse: STRUCT<status: BOOLEAN>>,
-    airConditioning: STRUCT<status: BOOLEAN>>,
-  engine: STRUCT<time: STRUCT<duration: BIGINT>>,
-  battery: STRUCT<charging: STRUCT<status: BOOLEAN>>,
-  fuel: STRUCT<consumed: STRUCT<volume: BIGINT>, level: INT>>,
-gnss STRUCT<type: STRING, coordinate: STRUCT<lat: DOUBLE, lng: DOUBLE>, altitude: DOUBLE,
-            speed: INT, course: INT, address: STRING, satellites: INT>,
-ignition STRUCT<status: BOOLEAN>
-"""
-
-
 
 def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind, True) for name, kind in fields.items()])
@@ -49,7 +18,7 @@ def _status() -> T.StructType:
     return _struct(status=T.BooleanType())
 
 
-# The same schema as a StructType, for readers that need one without a session.
+# The declared telemetry frame.
 FRAME_SCHEMA: T.StructType = _struct(
     id=T.LongType(),
     version=T.StringType(),
