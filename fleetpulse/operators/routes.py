@@ -71,14 +71,18 @@ def augment_routes(
     drawn from a hash of the row, the copy number and the coordinate, so the same seed always gives
     the same rows whatever the partitioning. The original row is not kept.
 
+    A row stored several times is augmented as often, each time with its own draws.
+
     The (small) training rows are spread over ``partitions`` (default: the cluster's parallelism)
     by their hash before they are multiplied, so the copies are made, and later fitted, in
     parallel without shuffling the multiplied rows.
     """
     spark = training.sparkSession
     partitions = partitions or spark.sparkContext.defaultParallelism
-    keyed = training.select("id", "device_id", "label", *COORDINATES,
-                            _row_key(training).alias("_key"))
+    row = ["id", "device_id", "label", *COORDINATES]
+    counted = training.groupBy(*row).agg(F.count(F.lit(1)).alias("_times"))
+    each = counted.select(*row, F.explode(F.sequence(F.lit(1).cast("long"), "_times")).alias("_time"))
+    keyed = each.select(*row, F.xxhash64(_row_key(each), "_time").alias("_key"))
     keyed = keyed.repartition(partitions, "_key")
     copied = keyed.select(
         "id", "device_id", "label", *COORDINATES, "_key",
@@ -128,7 +132,8 @@ class TrainedRoutes:
 
 
 def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
-                      parallelism: int | None = None) -> TrainedRoutes:
+                      parallelism: int | None = None,
+                      label_rows: DataFrame | None = None) -> TrainedRoutes:
     """Tune the classifier by ``folds``-fold cross-validation on weighted F1 and refit the best.
 
     The label index and the feature vectors do not depend on the tuned settings, so they are
@@ -137,6 +142,9 @@ def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
     each optimizer step is a small distributed job. The result is one pipeline model: label
     indexer, feature assembler and the chosen regression. No training rows is an error rather
     than an empty model.
+
+    Classes are numbered by how often their label occurs in ``label_rows``: give the rows before
+    augmentation, so that the numbers don't depend on the split (default: the training side).
     """
     if train_side.limit(1).count() == 0:
         raise ValueError("no training rows: no stored journey has a route label and coordinates")
@@ -153,7 +161,7 @@ def train_route_model(train_side: DataFrame, folds: int = FOLDS, seed: int = 42,
     # folds follow from the rows themselves, so that scores don't depend on how they are spread
     fold = F.pmod(F.xxhash64("label", *COORDINATES, F.lit(seed)), F.lit(folds)).cast("int")
     rows = train_side.select("label", *COORDINATES, fold.alias("fold"))
-    indexer_model = indexer.fit(rows)
+    indexer_model = indexer.fit(rows if label_rows is None else label_rows)
     prepared = assembler.transform(indexer_model.transform(rows)).select("label_ind", "features", "fold")
     prepared = prepared.persist()
     # Each optimizer step is a job over all partitions, so they are sized by rows, not by cores.

@@ -137,8 +137,8 @@ def shortest_text_sql(column: str, kind: str = "FLOAT", max_digits: int = 17) ->
     """DuckDB text of the shortest plain decimal reading back as the value, as in Spark."""
     value = f"CAST({column} AS {kind})"
     branches = " ".join(
-        f"WHEN CAST(TRY_CAST(CAST({value} AS DOUBLE) AS DECIMAL(38,{p})) AS {kind}) = {value} "
-        f"THEN CAST(TRY_CAST(CAST({value} AS DOUBLE) AS DECIMAL(38,{p})) AS VARCHAR)"
+        f"WHEN CAST(TRY_CAST(round_even(CAST({value} AS DOUBLE), {p}) AS DECIMAL(38,{p})) AS {kind}) = {value} "
+        f"THEN CAST(TRY_CAST(round_even(CAST({value} AS DOUBLE), {p}) AS DECIMAL(38,{p})) AS VARCHAR)"
         for p in range(1, max_digits + 1)
     )
     return f"CASE {branches} ELSE CAST({value} AS VARCHAR) END"

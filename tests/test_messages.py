@@ -93,17 +93,14 @@ def test_repair_on_table_matches_python(spark, small_tables):
 
 
 def test_repair_job_writes_new_folder_and_reads_back(spark, small_tables, scratch_dir):
-    messages = spark.read.parquet(os.path.join(small_tables, "telemetry_messages.parquet"))
-    out = os.path.join(scratch_dir, "lines")
-    rows = plans.utf8_repair_job(messages, out)
-    assert rows.count() == messages.where(F.col("value").isNotNull()).count()
-    back = spark.read.text(out)
-    assert back.count() == rows.count()
-    clean = messages.where(F.is_valid_utf8(F.col("value").cast("string")))
-    assert back.select("value").exceptAll(
-        rows.select(F.col("line").alias("value"))
-    ).count() == 0
-    assert clean.count() > 0
+    stored = spark.read.parquet(os.path.join(small_tables, "telemetry_messages.parquet"))
+    # Made-up values: line breaks inside and after a message, a lone carriage return, a quote, no text.
+    odd = [("t", 0, 1, b'{"id":\n1}'), ("t", 0, 2, b"{}\r\n"), ("t", 0, 3, b'a\r"b\\'), ("t", 1, 1, b""), ("t", 1, 2, None)]
+    messages = stored.select("topic", "partition", "offset", "value").union(spark.createDataFrame(odd, MESSAGE_DDL))
+    rows = plans.utf8_repair_job(messages, os.path.join(scratch_dir, "lines"))
+    assert rows.inputFiles()
+    expected = M.repair_utf8(messages).select("topic", "partition", "offset", "line")
+    assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
 
 
 def test_inferred_schema_of_made_up_dump(spark, scratch_dir):

@@ -143,3 +143,22 @@ def test_label_index_equals_count_and_sort(spark, small_tables):
         if label not in counts:
             assert (index, seen) == (float(len(order)), False)
     assert {"", "unknown"} <= set(got)
+
+
+def test_repeated_rows_draw_their_own_copies(spark):
+    # Made-up journeys: one stored three times, one once.
+    one, other = ("a", 1, "home", 41.0, 2.0, 41.5, 2.5), ("b", 1, "work", 42.0, 2.0, 42.5, 2.5)
+    names = ["id", "device_id", "label", *R.COORDINATES]
+    rows = R.split_sides(R.augment_routes(spark.createDataFrame([one, one, other, one], names), copies=50))
+    assert {r.id: r["count"] for r in rows.groupBy("id").count().collect()} == {"a": 150, "b": 50}
+    assert rows.select("id", *R.COORDINATES).distinct().count() == 200
+    sides = rows.where("id = 'a'").groupBy("copy").agg(F.count_distinct("split").alias("n")).where("n = 2")
+    assert sides.count() > 0
+
+
+def test_classes_are_numbered_by_the_rows_given(spark):
+    # Made-up training side in which the rarer label comes out ahead.
+    names = ["label", *R.COORDINATES]
+    side = spark.createDataFrame([("b", 1.0, 1.0, 1.0, i / 9) for i in range(9)] + [("a", 5.0, 5.0, 5.0, i / 9) for i in range(8)], names)
+    stored = spark.createDataFrame([("a",), ("a",), ("b",)], ["label"])
+    assert R.route_labels(R.train_route_model(side, folds=2, label_rows=stored).model) == ["a", "b"]
