@@ -32,17 +32,18 @@ def shortest_decimal_text(value: Column | str, single: bool = True, max_digits:
     ``41.0`` and a float near 41.20882 prints as ``41.20882``. A value exactly halfway between two
     texts takes the one with the even last digit. Values that need more than ``max_digits``
     fractional digits, or more than 38 in all, are Spark's own text with its exponent written out.
+
+    The search runs in a lambda over a one-element array: spelled out for several columns, its
+    generated code would pass the JVM's limit for a method.
     """
     value = F.col(value) if isinstance(value, str) else value
     kind = "float" if single else "double"
-    narrowed = value.cast(kind)
-    exact = narrowed.cast("double")
-    text = None
-    for digits in range(1, max_digits + 1):
-        candidate = F.bround(exact, digits).try_cast(f"decimal(38,{digits})")
-        fits = candidate.isNotNull() & (candidate.cast(kind) == narrowed)
-        shown = candidate.cast("string")
-        text = F.when(fits, shown) if text is None else text.when(fits, shown)
-    return F.when(narrowed.isNull(), F.lit(None).cast("string")).otherwise(
-        text.otherwise(_without_exponent(narrowed.cast("string")))
-    )
+
+    def search(number: Column) -> Column:
+        text = F.when(number.isNull(), F.lit(None).cast("string"))
+        for digits in range(1, max_digits + 1):
+            candidate = F.bround(number.cast("double"), digits).try_cast(f"decimal(38,{digits})")
+            text = text.when(candidate.cast(kind) == number, candidate.cast("string"))
+        return text.otherwise(_without_exponent(number.cast("string")))
+
+    return F.element_at(F.transform(F.array(value.cast(kind)), search), 1)
