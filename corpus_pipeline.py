@@ -59,9 +59,10 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_stage
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, and all that have no id."""
     groups = near_copies.near_copy_components(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    chosen = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return chosen.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
 @_stage

@@ -281,14 +281,28 @@ def _links_between_parts(placed: DataFrame, classes: DataFrame, percent: int) ->
     return close.union(met.applyInArrow(compare, "a long, b long").distinct())
 
 
+def _unlinked(docs: DataFrame, size: int) -> DataFrame:
+    """Rows of :func:`near_copy_components` for documents without an id."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, _, offsets in _shingle_sets(batches, size):
+            none = pa.nulls(len(ids), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(np.diff(offsets)), none], ["doc_id", "n_shingles", "component_id"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long, component_id long")
+
+
 def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, leaders: int = 4) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
     Documents link when 100 x common shingles >= ``percent`` x all shingles of both; the component is
     the smallest ``doc_id`` reachable by links. A text with fewer than ``size`` words has them all as
-    its one shingle; texts without words, and null texts, link with nothing. ``doc_id`` must be a
-    distinct integer.
+    its one shingle; texts without words, and null texts, link with nothing. Documents whose ``doc_id``
+    is null link with nothing either and have a null component. Rows with one ``doc_id``, an integer,
+    are one document.
     """
+    nameless = _unlinked(docs.filter(F.col("doc_id").isNull()), size)
+    docs = docs.filter(F.col("doc_id").isNotNull())
     sets = stored(shared_shingles(docs, size, percent), "shingle-sets")
     able = sets.filter("n_prefix > 0")
     # only a set whose shingles are all shared can have an equal one
@@ -297,7 +311,9 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, lead
     members = able.select("doc_id", key.alias("key"))
     firsts = members.groupBy("key").agg(F.min("doc_id").alias("class"))
     classes = stored(
-        able.join(firsts.select("class"), F.col("doc_id") == F.col("class"), "left_semi").withColumnRenamed("doc_id", "class"),
+        able.join(firsts.select("class"), F.col("doc_id") == F.col("class"), "left_semi")
+        .withColumnRenamed("doc_id", "class")
+        .distinct(),  # of repeated rows
         "classes",
     )
 
@@ -339,6 +355,7 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, lead
     more = stored(_links_between_parts(placed, classes, percent), "late-links")
     copies = members.join(firsts, "key").filter("doc_id != class").select(F.col("doc_id").alias("a"), F.col("class").alias("b"))
     found = connected_components(links.union(more).union(copies))
-    return sets.join(found, F.col("doc_id") == F.col("node"), "left").select(
+    linked = sets.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+    return linked.union(nameless)
