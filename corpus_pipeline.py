@@ -59,10 +59,14 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_stage
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and all that have no id."""
+    """One document of each group of near copies, and all that have no id.
+
+    Rows with one id are one document, of which the row that sorts first stays.
+    """
     groups = near_copies.near_copy_components(docs)
     chosen = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    return chosen.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
+    single = chosen.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return single.union(docs.filter(F.col("doc_id").isNull()))
 
 
 @_stage

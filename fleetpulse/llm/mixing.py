@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import stored
@@ -54,6 +54,16 @@ def split_quotas(quotas: np.ndarray, shards: int, draw: np.random.Generator) ->
     )
 
 
+def _row_key() -> Column:
+    """What tells documents apart, nulls included: only exact repeats have the same."""
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("digest"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Rows with ``nth``, which numbers those with the same ``row`` from 1."""
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0))))
+
+
 def _sized(docs: DataFrame, blocks: int, seed: int) -> DataFrame:
     """Documents with their number of words, their block and their place in the block."""
     schema = docs.drop("text").schema.add("size", "long")
@@ -64,10 +74,12 @@ def _sized(docs: DataFrame, blocks: int, seed: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns | {"size": pa.array(word_counts(batch.column("text")), pa.int64())})
 
     counted = docs.mapInArrow(count, schema)
+    own = F.coalesce(F.col("doc_id").cast("string"), F.col("row.digest").cast("string"))
+    draw = lambda n: F.when(F.col("doc_id").isNull(), F.xxhash64(own, F.lit(n))).otherwise(F.xxhash64("doc_id", F.lit(n)))
     return counted.withColumns(
         {
-            "block": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(blocks)).cast("int"),
-            "place": F.xxhash64("doc_id", F.lit(seed + 1)),
+            "block": F.pmod(draw(seed), F.lit(blocks)).cast("int"),
+            "place": draw(seed + 1),
         }
     )
 
@@ -84,12 +96,14 @@ def mix_plan(
 
     Returns ``doc_id, source, size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats
     counted), ``copies`` (shards of the whole copies, one entry for each) and ``cut`` (words of a last
-    partial copy in shard ``cut_shard``, else null). Reruns give the same plan. Documents without
+    partial copy in shard ``cut_shard``, else null). ``row`` and ``nth`` tell rows apart whose ``doc_id``
+    is null or repeated. Reruns give the same plan. Documents without
     words are taken with their block. One row per source and block comes to the driver: sources are
     the named parts of a mix, and each has ``blocks`` blocks whatever its size.
     """
     spark = docs.sparkSession
-    sized = stored(_sized(docs.select("doc_id", "source", "text"), blocks, seed), "document-sizes")
+    keyed = docs.select("doc_id", "source", "text", _row_key().alias("row"))
+    sized = stored(_numbered(_sized(keyed, blocks, seed)), "document-sizes")
     found = sized.groupBy("source", "block").agg(F.sum("size").alias("size")).collect()
     by_source: dict[str | None, dict[int, int]] = {}
     for row in found:
@@ -132,7 +146,7 @@ def mix_plan(
         F.broadcast(plan), sized.source.eqNullSafe(plan._source) & (sized.block == plan._block)
     ).drop("_source", "_block")
     # documents of a block that is taken in part, in their random order, until its budget is used
-    before = Window.partitionBy("source", "block").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source", "block").orderBy("place", "row", "nth").rowsBetween(Window.unboundedPreceding, -1)
     room = F.col("budget") - F.coalesce(F.sum("size").over(before), F.lit(0))
     partial = dealt.filter(F.col("budget").isNotNull()).withColumn(
         "cut", F.when(room > 0, F.least(room, F.col("size")))
@@ -148,6 +162,8 @@ def mix_plan(
         "copies",
         "cut",
         "cut_shard",
+        "row",
+        "nth",
     )
 
 
@@ -161,15 +177,16 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFra
         F.when(F.col("cut") > 0, F.array(F.struct(F.col("cut_shard").alias("shard"), F.col("cut").alias("words"))))
         .otherwise(F.array()),
     )
-    dealt = plan.select("doc_id", F.posexplode(copies).alias("_copy", "_dealt"))
+    dealt = plan.select("row", "nth", F.posexplode(copies).alias("_copy", "_dealt"))
     pieces = F.split("text", "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])", -1)  # each ends with a word
     words = F.col("_dealt.words").cast("int")
     return (
-        docs.drop("shard")
-        .join(dealt, "doc_id")
+        _numbered(docs.select(F.struct(*docs.drop("shard").columns).alias("_doc"), _row_key().alias("row")))
+        .join(dealt, ["row", "nth"])
+        .select("_doc.*", "_copy", "_dealt", F.col("row.digest").alias("_digest"), F.col("nth").alias("_nth"))
         .withColumn("text", F.when(words.isNotNull(), F.array_join(F.slice(pieces, F.lit(1), words), "")).otherwise(F.col("text")))
         .withColumn("shard", F.col("_dealt.shard"))
         .repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64("doc_id", "_copy", F.lit(seed)))
+        .sortWithinPartitions("shard", F.xxhash64("doc_id", "_copy", F.lit(seed)), "_digest", "_nth")
         .select(*docs.drop("shard").columns, "shard")
     )
