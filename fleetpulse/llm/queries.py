@@ -8,10 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import classifier, embeddings, lines, mixing, near_copies, packing, passages, quality, url_rules, warc
+from fleetpulse.llm import (
+    classifier,
+    embeddings,
+    lines,
+    mixing,
+    near_copies,
+    packing,
+    passages,
+    quality,
+    secret_spans,
+    url_rules,
+    warc,
+    whitening,
+)
 from fleetpulse.sources.tables import read_table
 
 # Host, beginning of the path, verdict. The longest rule that fits a URL decides.
@@ -84,3 +97,27 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share with others."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 largest whitened components of every embedding vector."""
+    return whitening.whitened_components(read_table(spark, tables_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of known forms, and all spans."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = secret_spans.find_secrets(read_table(spark, tables_dir, "documents"), rank_file)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(number, ("assign", "access", "hex")),
+        F.sha2(joined(F.filter("spans", lambda s: s.kind != "random")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
