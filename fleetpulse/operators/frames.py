@@ -46,12 +46,12 @@ def flat_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_paths(kind: StructType, above: str = "") -> list[str]:
+def leaf_paths(kind: StructType, above: str = "") -> list[str]:
     """Dotted paths of all fields that are not structs themselves."""
     paths = []
     for field in kind.fields:
         path = above + field.name
-        paths += _leaf_paths(field.dataType, path + ".") if isinstance(field.dataType, StructType) else [path]
+        paths += leaf_paths(field.dataType, path + ".") if isinstance(field.dataType, StructType) else [path]
     return paths
 
 
@@ -61,7 +61,7 @@ def _snake(path: str) -> str:
 
 def leaf_columns(kind: StructType) -> list[Column]:
     """Every leaf field of a nested frame as a column named by its path in snake case."""
-    return [F.col(path).alias(_snake(path)) for path in _leaf_paths(kind)]
+    return [F.col(path).alias(_snake(path)) for path in leaf_paths(kind)]
 
 
 def dedupe_frames(frames: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def wide_frames(frames: DataFrame) -> DataFrame:
         "location_longitude": F.col("gnss.coordinate.lng"),
     }
     moved = {"attributes.deviceId", "gnss.address", "gnss.coordinate.lat", "gnss.coordinate.lng"}
-    kept = [path for path in _leaf_paths(frames.schema) if path not in moved]
+    kept = [path for path in leaf_paths(frames.schema) if path not in moved]
     flat = [
         own.get(path, F.col(path)).alias(_snake(path)) for path in kept
     ]

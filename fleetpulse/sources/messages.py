@@ -7,11 +7,16 @@ type; these functions decide what to do with each record without failing the str
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.operators.frames import leaf_paths
 from fleetpulse.schemas import FRAME_SCHEMA
 
 
@@ -21,20 +26,98 @@ def value_text(value: Column | str = "value") -> Column:
     return value.cast("string")
 
 
+_FAULT = "_corrupt_record"
+_END = "end of message"
+_JSON_RULES = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _FAULT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_SPACE = " \t\r\n"
+
+
+def finite_values(value: Column, kind: T.DataType) -> Column:
+    """``value`` without infinite doubles, which the reader makes of numbers beyond a double's range."""
+    if isinstance(kind, T.DoubleType):
+        return F.when(F.abs(value) < float("inf"), value)
+    if isinstance(kind, T.StructType) and "double" in kind.simpleString():
+        fields = [finite_values(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _infinite(value: Column, kind: T.DataType) -> Column:
+    """Whether a double in ``value`` is infinite."""
+    if isinstance(kind, T.DoubleType):
+        return F.coalesce(F.abs(value) == float("inf"), F.lit(False))
+    found = F.lit(False)
+    if isinstance(kind, T.StructType) and "double" in kind.simpleString():
+        for field in kind.fields:
+            if "double" in field.dataType.simpleString():
+                found = found | _infinite(value[field.name], field.dataType)
+    return found
+
+
+def with_parsed_frame(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """``use(frame, complete, fits)`` of a JSON text, which is parsed once.
+
+    ``frame`` is what is readable of the text, with the declared schema: a value that its field's type
+    cannot hold is null, undeclared fields are dropped, and of repeated names the last counts. ``complete``
+    tells whether the text is exactly one complete JSON object, white space around it allowed; if not, the
+    frame is null. ``fits`` tells whether all declared fields in it hold values of their types.
+
+    The parser stops after the first value and would not see what follows it. So a last field is put into
+    the object before its closing brace, and only if that field is read was the brace the object's own.
+    """
+    schema = T.StructType([*FRAME_SCHEMA.fields, T.StructField(_FAULT, T.StringType()), T.StructField(_END, T.BooleanType())])
+    trimmed = F.rtrim(text, F.lit(_SPACE))
+    ending = f'"{_END}":true}}'
+    marked = F.when(text.rlike(f"^[{_SPACE}]*\\{{[{_SPACE}]*\\}}[{_SPACE}]*\\z"), F.lit("{" + ending)).when(
+        trimmed.endswith("}"), F.concat(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit("," + ending))
+    )
+
+    def read(parsed: Column) -> Column:
+        complete = F.coalesce(parsed[_END], F.lit(False))
+        frame = F.when(complete, F.struct(*[finite_values(parsed[f.name], f.dataType).alias(f.name) for f in FRAME_SCHEMA.fields]))
+        return use(frame, complete, complete & parsed[_FAULT].isNull() & ~_infinite(parsed, FRAME_SCHEMA))
+
+    return F.transform(F.array(F.from_json(marked, schema, _JSON_RULES)), read)[0]
+
+
+def readable_frames(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``frame``: what is readable of each message (see :func:`with_parsed_frame`).
+
+    Invalid UTF-8 bytes read as U+FFFD. Every record keeps its row.
+    """
+    text = F.make_valid_utf8(value_text(value))
+    return messages.withColumn("frame", with_parsed_frame(text, lambda frame, complete, fits: frame))
+
+
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Expand JSON message values into telemetry frame columns with the declared schema.
+    """Expand JSON message values into telemetry frame columns, as :func:`readable_frames` reads them.
 
-    Permissive: a malformed record gives a row of nulls and a value of the wrong type nulls only
-    that field. Undeclared fields are dropped. The other message columns (topic, partition,
-    offset, key, broker timestamp) move into one struct column ``message``, since a frame has a
-    ``timestamp`` of its own.
+    The other message columns (topic, partition, offset, key, broker timestamp) move into one struct
+    column ``message``, since a frame has a ``timestamp`` of its own.
     """
     keep = [c for c in messages.columns if c != value]
-    decoded = messages.select(
-        F.struct(*keep).alias("message"),
-        F.from_json(value_text(value), FRAME_SCHEMA).alias("_frame"),
-    )
-    return decoded.select("_frame.*", "message")
+    return readable_frames(messages, value).select("frame.*", F.struct(*keep).alias("message"))
+
+
+def frames_with_bad_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Frames read from JSON lines without ever failing, each with its line in ``_corrupt_record`` if bad.
+
+    A line is bad if it is not one complete JSON object or if a declared field holds a value that its
+    type cannot hold; what is readable of it is kept. Null and blank lines have no row.
+    """
+    text = F.make_valid_utf8(value_text(value))
+
+    def read(frame: Column, complete: Column, fits: Column) -> Column:
+        return F.struct(frame.alias("frame"), fits.alias("fits"))
+
+    filled = lines.where(value_text(value).rlike(r"[^\s\x0B]"))
+    found = filled.select(text.alias("_line"), with_parsed_frame(text, read).alias("_read"))
+    return found.select("_read.frame.*", F.when(~F.col("_read.fits"), F.col("_line")).alias("_corrupt_record"))
 
 
 def _repair_invalid_udf():
@@ -70,107 +153,23 @@ def repair_utf8(messages: DataFrame, value: str = "value") -> DataFrame:
     return valid.unionByName(invalid)
 
 
-def _schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, T.DataType]]:
-    """Every field of a nested schema, parents before children, as dotted paths."""
-    out = []
-    for field in schema.fields:
-        path = f"{prefix}{field.name}"
-        out.append((path, field.dataType))
-        if isinstance(field.dataType, T.StructType):
-            out += _schema_paths(field.dataType, path + ".")
-    return out
-
-
-FRAME_PATHS = _schema_paths(FRAME_SCHEMA)
-FRAME_LEAF_PATHS = {p for p, t in FRAME_PATHS if not isinstance(t, T.StructType)}
-
-
-def _typed_field(frame: Column, path: str) -> Column:
-    out = frame
-    for name in path.split("."):
-        out = out.getField(name)
-    return out
-
-
-def _text_schema(schema: T.StructType, depth: int) -> T.StructType:
-    """The schema with its structs down to ``depth - 1`` kept and every field at ``depth`` as text.
-
-    Spark's JSON reader puts any JSON value into a STRING field as its text (objects as raw
-    JSON), so parsing with this schema tells whether a field at that depth holds a non-null value,
-    whatever its type.
-    """
-    fields = []
-    for field in schema.fields:
-        if depth > 1 and isinstance(field.dataType, T.StructType):
-            fields.append(T.StructField(field.name, _text_schema(field.dataType, depth - 1), True))
-        else:
-            fields.append(T.StructField(field.name, T.StringType(), True))
-    return T.StructType(fields)
-
-
-_DEPTH = max(len(p.split(".")) for p, _ in FRAME_PATHS)
-
-
-def is_one_object(text: Column) -> Column:
-    """Whether a text is exactly one complete JSON object, white space around it allowed."""
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # nothing follows it
-    return trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(text).isNotNull() & alone
-
-
-def readable_frames(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``frame``: what is readable of each message, with the declared schema.
-
-    Invalid UTF-8 bytes read as U+FFFD. A value that its field's type cannot hold is null and the rest
-    stays; a value that is not one complete JSON object gives a null frame. Every record keeps its row.
-    """
-    text = F.make_valid_utf8(value_text(value))
-    return messages.withColumn("frame", F.from_json(F.when(is_one_object(text), text), FRAME_SCHEMA))
-
-
-def number_or_null(value: Column) -> Column:
-    """Null for NaN and infinity, which the JSON reader makes of texts and JSON has no numbers for."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def message_problem(value: Column | str = "value") -> Column:
     """Why a message cannot be decoded cleanly, or null for a clean one.
 
     The first that applies: ``empty`` (null or zero length), ``invalid_utf8``, ``malformed_json``
     (not exactly one JSON object), ``type_mismatch`` (a declared field holds a JSON value its type
     cannot hold without loss). Undeclared fields never count.
-
-    A field is mismatched when the JSON holds a non-null value there (seen through a parse that
-    reads every field at that depth as text) but the parse with the declared schema gives null.
-    The parses are bound once per record through a lambda over a one-element array, so the many
-    field checks reuse them even after the optimizer moves a filter on the result below other
-    projections: one parse per nesting level plus one with the declared schema.
     """
     value = F.col(value) if isinstance(value, str) else value
     text = value_text(value)
-    parses = F.struct(
-        F.from_json(text, FRAME_SCHEMA).alias("typed"),
-        *[F.from_json(text, _text_schema(FRAME_SCHEMA, d)).alias(f"text{d}")
-          for d in range(1, _DEPTH + 1)],
-    )
 
-    def has_mismatch(parsed: Column) -> Column:
-        found = F.lit(False)
-        for path, kind in FRAME_PATHS:
-            raw = _typed_field(parsed[f"text{len(path.split('.'))}"], path)
-            typed = _typed_field(parsed["typed"], path)
-            lost = typed.isNull()
-            if isinstance(kind, T.DoubleType):  # the reader takes the texts "NaN" and "Infinity"
-                lost = lost | F.isnan(typed) | (F.abs(typed) == float("inf"))
-            found = found | (raw.isNotNull() & lost)
-        return found
-
-    mismatch = F.element_at(F.transform(F.array(parses), has_mismatch), 1)
+    def problem(frame: Column, complete: Column, fits: Column) -> Column:
+        return F.when(~complete, F.lit("malformed_json")).when(~fits, F.lit("type_mismatch"))
+
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(~F.coalesce(is_one_object(text), F.lit(False)), F.lit("malformed_json"))
-        .when(mismatch, F.lit("type_mismatch"))
+        .otherwise(with_parsed_frame(text, problem))
     )
 
 
@@ -194,25 +193,47 @@ def message_quarantine(messages: DataFrame, value: str = "value") -> DataFrame:
     return split_messages(messages, value)[1]
 
 
-def inferred_field_types(schema: T.StructType) -> list[tuple[str, str, bool]]:
-    """Leaf paths of an inferred JSON schema with their SQL type and whether they are declared.
+def observed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``path, type, declared`` of every leaf field in JSON lines, names told apart by case.
 
-    The corrupt-record column of a permissive read is reported as ``_corrupt_record``.
+    ``type`` is ``BIGINT`` for whole numbers, ``DOUBLE`` for numbers with any fraction, ``BOOLEAN``, or
+    ``STRING`` for text, lists, mixed values and fields that are only null. Lines that are not one complete
+    JSON object make one row ``_corrupt_record``; blank ones count nowhere. Each task reports a field once.
     """
-    rows = []
-    for path, kind in _schema_paths(schema):
-        if isinstance(kind, T.StructType):
-            continue
-        if isinstance(kind, T.ArrayType):
-            name = "STRING"
-        else:
-            name = {
-                T.LongType: "BIGINT",
-                T.IntegerType: "BIGINT",
-                T.DoubleType: "DOUBLE",
-                T.DecimalType: "DOUBLE",
-                T.BooleanType: "BOOLEAN",
-            }.get(type(kind), "STRING")
-        declared = path in FRAME_LEAF_PATHS
-        rows.append((path, name, declared))
-    return rows
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {int: "BIGINT", float: "DOUBLE", bool: "BOOLEAN", type(None): "null"}
+        found = set()
+
+        def no_number(name: str) -> None:
+            raise ValueError(name)
+
+        def visit(path: str, content: object) -> None:
+            if isinstance(content, dict):
+                for name, inner in content.items():
+                    visit(f"{path}.{name}" if path else name, inner)
+            else:
+                found.add((path, kinds.get(type(content), "STRING")))
+
+        for batch in batches:
+            for line in batch.column(0).to_pylist():
+                if line and line.strip():
+                    try:
+                        content = json.loads(line, parse_constant=no_number)
+                    except (ValueError, RecursionError):
+                        content = None
+                    if isinstance(content, dict):
+                        visit("", content)
+                    else:
+                        found.add(("_corrupt_record", "STRING"))
+        yield pa.RecordBatch.from_pylist([{"path": p, "kind": k} for p, k in found], pa.schema([("path", "string"), ("kind", "string")]))
+
+    text = F.make_valid_utf8(value_text(value))
+    seen = lines.select(text).mapInArrow(find, "path string, kind string")
+    kinds = seen.where("kind != 'null'").groupBy("path").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
+    one = F.when(F.size("kinds") == 1, F.col("kinds")[0]).when(F.array_join("kinds", " ") == "BIGINT DOUBLE", F.lit("DOUBLE"))
+    return seen.select("path").distinct().join(kinds, "path", "left").select(
+        "path",
+        F.coalesce(one, F.lit("STRING")).alias("type"),
+        F.col("path").isin(leaf_paths(FRAME_SCHEMA)).alias("declared"),
+    )

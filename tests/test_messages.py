@@ -108,13 +108,14 @@ def test_inferred_schema_of_made_up_dump(spark, scratch_dir):
     with open(path, "w", encoding="utf-8") as out:
         out.write('{"id": 1, "gnss": {"speed": 3, "speedLimit": 90}, "can": {"fuel": {"level": 5}}}\n')
         out.write('{"id": 2, "gnss": {"speed": 3.5}, "can": {"fuel": {"level": "7"}}, "x": null}\n')
-        out.write('{"id": 3, "cut": \n')
+        out.write('{"id": 3, "cut": \n\n{"ID": "a", "can": {"Fuel": [1]}}\n')
     rows = {r.path: (r.type, r.declared) for r in plans.infer_dump_schema(spark, [path]).collect()}
     assert rows["id"] == ("BIGINT", True)
     assert rows["gnss.speed"] == ("DOUBLE", True)
     assert rows["gnss.speedLimit"] == ("BIGINT", False)
     assert rows["can.fuel.level"] == ("STRING", True)
-    assert rows["x"] == ("STRING", False)
+    assert rows["x"] == ("STRING", False) and "cut" not in rows
+    assert rows["ID"] == rows["can.Fuel"] == ("STRING", False)
     assert rows["_corrupt_record"] == ("STRING", False)
 
 
@@ -124,13 +125,21 @@ def test_decoding_keeps_what_is_readable(spark, scratch_dir):
         b'{"id": 7, "version": 2, "can": {"fuel": {"level": "55"}}, "gnss": {"speed": 3, "altitude": "NaN"}}',
         b'{"id": 1.5, "gnss": "x", "ignition": {"status": true}}', b'{"id": 3', b" \n", None,
         b'{"gnss": {"address": "ni\xf1o"}}', b'{"id": 1}{"id": 2}', b'{"id": 4,\n "ID": 5}\n',
+        b'{"id": 8, "id": 9, "gnss": {"altitude": 1e999}}', b'{"id": 1} x}', b'{"id": 1}, {"id": 2}', b"{'id': 1}", b'{ }',
     ]
     rows = [("telemetry", 0, i, v) for i, v in enumerate(values)]
     messages = spark.createDataFrame(rows, MESSAGE_DDL)
     messages.write.parquet(os.path.join(scratch_dir, "telemetry_messages.parquet"))
     got = {r.offset: r for r in plans.decode_messages(spark, scratch_dir).collect()}
-    assert [got[i].id for i in range(8)] == [7, None, None, None, None, None, None, 4]
+    assert [got[i].id for i in range(13)] == [7, *[None] * 6, 4, 9, *[None] * 4]
+    assert got[8].gnss_altitude is None
     assert (got[0].version, got[0].can_fuel_level, got[0].gnss_speed, got[0].gnss_altitude) == ("2", None, 3, None)
     assert got[1].ignition_status is True and got[5].gnss_address == "ni\ufffdo"
     merged = plans.merge_telemetry(spark, scratch_dir).collect()
-    assert sorted(str(r.id) for r in merged) == ["4", "7", "None", "None", "None", "None"]
+    assert sorted(str(r.id) for r in merged) == ["4", "7", "9", *["None"] * 8]
+    bad = {r._corrupt_record for r in plans.scan_json_permissive(spark, scratch_dir).collect()}
+    good = [b'{"gnss": {"address": "ni\xf1o"}}', b'{ }', values[7], None, b" \n"]
+    assert bad == {None, *(v.decode() for v in values if v not in good)}
+    reasons = {r.offset: r.reason for r in plans.message_quarantine(spark, scratch_dir).collect()}
+    malformed = dict.fromkeys((2, 3, 6, 9, 10, 11), "malformed_json")
+    assert reasons == {0: "type_mismatch", 1: "type_mismatch", 4: "empty", 5: "invalid_utf8", 8: "type_mismatch"} | malformed

@@ -31,7 +31,8 @@ def dump(scratch_dir):
 
 def test_permissive_read_nulls_bad_values_and_drops_undeclared(spark, dump):
     frames = JL.read_frames_permissive(spark, dump)
-    assert frames.schema == FRAME_SCHEMA
+    assert frames.columns == [*FRAME_SCHEMA.fieldNames(), "_corrupt_record"]
+    assert [r[0] for r in frames.select("_corrupt_record").collect()] == [None, *LINES[1:]]
     rows = {r.id: r.odometer for r in frames.select(
         "id", F.col("can.vehicle.mileage.distance").alias("odometer")).collect()}
     assert rows[1] == 100 and rows.get(2) is None
@@ -39,8 +40,18 @@ def test_permissive_read_nulls_bad_values_and_drops_undeclared(spark, dump):
 
 
 def test_strict_read_fails_on_bad_record(spark, dump):
-    with pytest.raises(Exception):
-        JL.read_frames_strict(spark, dump).select("id", "can.vehicle.mileage.distance").collect()
+    for use in (lambda f: f.select("id").collect(), lambda f: f.count(), lambda f: f.agg(F.max("id")).collect()):
+        with pytest.raises(Exception, match="malformed record"):
+            use(JL.read_frames_strict(spark, dump))
+
+
+def test_strict_read_of_good_lines(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "good.json")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(LINES[0] + '\n\n{"id": 5, "id": 6, "gnss": null}\n{}\n')
+    frames = JL.read_frames_strict(spark, path)
+    assert frames.schema == FRAME_SCHEMA and frames.count() == 3
+    assert [r.id for r in frames.select("id").collect()] == [1, 6, None]
 
 
 def test_merge_keeps_duplicates_and_parquet_round_trip(spark, dump, scratch_dir):
