@@ -8,10 +8,11 @@ reader prune the rest of the nested schema.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from fleetpulse.functions import parse_iso_utc
 
@@ -55,6 +56,21 @@ def leaf_paths(kind: StructType, above: str = "") -> list[str]:
     return paths
 
 
+def with_doubles(value: Column, kind: DataType, use: Callable[[Column], Column]) -> Column:
+    """``value`` with every double in it, however deep in structs, replaced by what ``use`` makes of it."""
+    if isinstance(kind, DoubleType):
+        return use(value)
+    if isinstance(kind, StructType) and "double" in kind.simpleString():
+        fields = [with_doubles(value[f.name], f.dataType, use).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def finite_values(value: Column, kind: DataType) -> Column:
+    """``value`` with null for every NaN and infinity in it."""
+    return with_doubles(value, kind, lambda v: F.when(F.abs(v) < float("inf"), v))
+
+
 def _snake(path: str) -> str:
     return re.sub("([A-Z])", r"_\1", path).lower().replace(".", "_")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import parse_iso_utc
-from fleetpulse.operators.frames import device_id_of
+from fleetpulse.operators.frames import with_doubles, device_id_of
 
 # Fields that drive journeys and alerts, in report order.
 QUALITY_FIELDS = [
@@ -59,8 +59,9 @@ def frame_quality_report(frames: DataFrame) -> DataFrame:
 
 
 def frame_content_digest(frames: DataFrame) -> F.Column:
-    """SHA-256 of a frame's content without its receipt time (``server``)."""
-    content = F.struct(*[F.col(c) for c in frames.columns if c != "server"])
+    """SHA-256 of a frame's content without its receipt time (``server``); -0.0 counts as 0.0."""
+    fields = [f for f in frames.schema.fields if f.name != "server"]
+    content = F.struct(*[with_doubles(F.col(f.name), f.dataType, lambda v: v + 0.0).alias(f.name) for f in fields])
     return F.sha2(F.to_json(content), 256)
 
 

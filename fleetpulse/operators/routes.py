@@ -107,9 +107,8 @@ def split_sides(augmented: DataFrame, train_share: float = TRAIN_SHARE, seed: in
 
 def route_features(training: DataFrame) -> DataFrame:
     """Each training journey's feature vector [start lat, start lng, end lat, end lng] as an array."""
-    assembled = VectorAssembler(inputCols=COORDINATES, outputCol="_features",
-                                handleInvalid="error").transform(training)
-    return assembled.select("id", "label", vector_to_array("_features").alias("features"))
+    missing = F.raise_error(F.lit("a training journey lacks a coordinate")).cast("double")
+    return training.select("id", "label", F.array(*[F.coalesce(c, missing) for c in COORDINATES]).alias("features"))
 
 
 def route_pipeline() -> tuple[Pipeline, LogisticRegression]:
@@ -208,17 +207,17 @@ def label_journeys(model: PipelineModel, journeys: DataFrame, confidence: float
                    only_unlabelled: bool = False) -> DataFrame:
     """Give journeys the predicted route when the model is at least ``confidence`` sure.
 
-    Otherwise, and for journeys missing a coordinate, the label is ``unknown``. With
+    Otherwise, and for journeys with a null or non-finite coordinate, the label is ``unknown``. With
     ``only_unlabelled`` only rows whose label is null or empty change. Rows keep their order of
     columns; nothing is shuffled.
     """
     own = F.struct(*COORDINATES)
     filled = journeys.withColumn("_own", own).withColumns(
-        {c: F.coalesce(c, F.lit(0.0)) for c in COORDINATES}
+        {c: F.when(F.abs(c) < float("inf"), F.col(c)).otherwise(0.0) for c in COORDINATES}
     )
     complete = F.lit(True)
     for c in COORDINATES:
-        complete = complete & F.col(f"_own.{c}").isNotNull()
+        complete = complete & F.coalesce(F.abs(f"_own.{c}") < float("inf"), F.lit(False))
     confident = (F.col("top_probability") >= confidence) & (F.col("predicted") != F.lit(UNKNOWN))
     label = F.when(complete & confident, F.col("predicted")).otherwise(F.lit(UNKNOWN))
     if only_unlabelled:

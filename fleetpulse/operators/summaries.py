@@ -257,7 +257,7 @@ def vehicle_stops(journeys: DataFrame) -> DataFrame:
 
     One row per journey that another of the same vehicle follows; the last one may still be under way.
     """
-    following = F.lead("start_timestamp").over(Window.partitionBy("device_id").orderBy("start_timestamp"))
+    following = F.lead("start_timestamp").over(Window.partitionBy("device_id").orderBy("start_timestamp", "end_timestamp"))
     stops = journeys.withColumn("stop_end", following).where(F.col("stop_end").isNotNull())
     seconds = (F.unix_micros("stop_end") - F.unix_micros("end_timestamp")) / 1_000_000
     return stops.select(

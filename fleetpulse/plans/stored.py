@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import frames
@@ -10,9 +12,14 @@ from fleetpulse.operators import lookups as L
 from fleetpulse.operators import stored as ST
 from fleetpulse.operators import views as V
 from fleetpulse.operators.frames import parse_frame_times, wide_frames
+from fleetpulse.operators.summaries import utc_day
 from fleetpulse.plans.expected_sql import JOURNEYS_CTE, iso_utc_sql
+from fleetpulse.schemas import STORED_FRAME_DDL
 from fleetpulse.sources import read_table
 
+# Buckets of the stored frame table; a table is read with the number it was written with.
+FRAME_BUCKETS = 256
+
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "telemetry_frames")
@@ -68,14 +75,38 @@ def event_by_id(spark: SparkSession, tables_dir: str, device_id: int, alert_id:
     return L.exactly_one(read_table(spark, tables_dir, "alert_records"), device_id, alert_id, "alert")
 
 
-def frames_by_device(spark: SparkSession, tables_dir: str, device_id: int) -> DataFrame:
-    """All stored frames of one vehicle."""
-    return L.rows_of_device(stored_frames(spark, tables_dir), device_id)
+def write_frame_table(frames: DataFrame, path: str, buckets: int = FRAME_BUCKETS) -> DataFrame:
+    """Write stored frames bucketed by vehicle to the new folder ``path``, for lookups that read one bucket.
+
+    A vehicle's frames are written by several tasks, one for each day and vehicle, so that a vehicle with
+    very many frames holds none up. Returns the table as :func:`read_frame_table` gives it.
+    """
+    rows = ST.stored_frames(frames)
+    spread = rows.repartition("device_id", utc_day("created"))
+    name = f"written_frames_{uuid.uuid4().hex}"
+    spread.write.bucketBy(buckets, "device_id").sortBy("device_id", "id").option("path", path).saveAsTable(name)
+    return frames.sparkSession.table(name)
+
+
+def read_frame_table(spark: SparkSession, path: str, buckets: int = FRAME_BUCKETS) -> DataFrame:
+    """Open frames written by :func:`write_frame_table` with the same number of buckets, in any session."""
+    name = f"stored_frames_{uuid.uuid4().hex}"
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({STORED_FRAME_DDL}) USING parquet CLUSTERED BY (device_id) "
+        f"SORTED BY (device_id, id) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
+def frames_by_device(frame_table: DataFrame, device_id: int) -> DataFrame:
+    """All stored frames of one vehicle; of a bucketed table only its bucket is read."""
+    return L.rows_of_device(frame_table, device_id)
 
 
-def frame_by_id(spark: SparkSession, tables_dir: str, device_id: int, frame_id: int) -> DataFrame:
+def frame_by_id(frame_table: DataFrame, device_id: int, frame_id: int) -> DataFrame:
     """Exactly one stored frame, or an error saying it is missing or ambiguous."""
-    return L.exactly_one(stored_frames(spark, tables_dir), device_id, frame_id, "frame")
+    return L.exactly_one(frame_table, device_id, frame_id, "frame")
 
 
 def journey_view(spark: SparkSession, tables_dir: str) -> DataFrame:

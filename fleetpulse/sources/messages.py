@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.operators.frames import leaf_paths
+from fleetpulse.operators.frames import finite_values, leaf_paths
 from fleetpulse.schemas import FRAME_SCHEMA
 
 
@@ -37,16 +37,6 @@ _JSON_RULES = {
 _SPACE = " \t\r\n"
 
 
-def finite_values(value: Column, kind: T.DataType) -> Column:
-    """``value`` without infinite doubles, which the reader makes of numbers beyond a double's range."""
-    if isinstance(kind, T.DoubleType):
-        return F.when(F.abs(value) < float("inf"), value)
-    if isinstance(kind, T.StructType) and "double" in kind.simpleString():
-        fields = [finite_values(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return value
-
-
 def _infinite(value: Column, kind: T.DataType) -> Column:
     """Whether a double in ``value`` is infinite."""
     if isinstance(kind, T.DoubleType):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from fleetpulse.plans import alerts, journeys, stored
 
 
@@ -27,6 +31,30 @@ def test_lookup_filter_reaches_the_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(device_id), EqualTo(device_id,7777000000000000001)]" in plan
 
 
+def test_frame_lookup_reads_one_bucket(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.lookups import AmbiguousRecord, RecordNotFound
+    from fleetpulse.operators.stored import stored_frames
+    from tests.conftest import frame, frames_df
+
+    frames = frames_df(spark, [frame(i % 55, i % 9, 7200 * i) for i in range(60)])
+    path = os.path.join(scratch_dir, "it's frames")
+    for table in (stored.write_frame_table(frames, path, buckets=8), stored.read_frame_table(spark, path, buckets=8)):
+        found = stored.frames_by_device(table, 3)
+        spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")  # to show it in the plan
+        assert "SelectedBucketsCount: 1 out of 8" in _plan(found.select("*"))
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+        assert sorted(found.collect()) == sorted(stored_frames(frames).where(F.col("device_id") == 3).collect())
+        assert stored.frame_by_id(table, 3, 12).count() == 1
+        assert stored.frames_by_device(table, 77).count() == 0
+        with pytest.raises(RecordNotFound):
+            stored.frame_by_id(table, 3, 13)
+    twice = stored.write_frame_table(frames.union(frames), os.path.join(scratch_dir, "twice"), buckets=8)
+    with pytest.raises(AmbiguousRecord):
+        stored.frame_by_id(twice, 3, 12)
+
+
 def test_batch_alerts_and_journeys_stay_in_the_jvm(spark, small_tables):
     for df in (journeys.journeys(spark, small_tables), alerts.fuel_theft_events(spark, small_tables),
                alerts.throttle_events(spark, small_tables)):

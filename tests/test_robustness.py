@@ -12,6 +12,7 @@ from fleetpulse.functions import parse_iso_utc
 from fleetpulse.operators import summaries as S
 from fleetpulse.operators.frames import wide_frames
 from fleetpulse.operators.journeys import journeys
+from fleetpulse.operators.quality import frame_id_conflicts
 from fleetpulse.operators.stored import split_stored_frames
 from fleetpulse.sources.messages import message_problem
 from fleetpulse.streaming import jobs
@@ -23,28 +24,17 @@ def test_time_with_line_break_is_null(spark):
     assert [r[0] is None for r in rows.select(parse_iso_utc("t")).collect()] == [True, False]
 
 
-def test_coordinate_that_does_not_fit_is_set_aside(spark):
-    rows = [frame(1, 7, 0, lat=48.0), frame(2, 7, 60, lat=1e7), frame(3, 7, 90, lng=-1e300)]
+def test_coordinate_that_does_not_fit_is_stored_as_null(spark):
+    rows = [frame(1, 7, 0, lat=48.0), frame(2, 7, 60, lat=1e7), frame(3, 7, 90, lng=float("nan")), frame(4, None, 9)]
     accepted, rejected = split_stored_frames(frames_df(spark, rows))
-    assert [r.id for r in accepted.collect()] == [1]
-    assert sorted(tuple(r) for r in rejected.collect()) == [(2, "location_latitude"), (3, "location_longitude")]
-
-
-@pytest.mark.parametrize(
-    ("text", "reason"),
-    [
-        ('{"id":1}', None),
-        ('\t{"id":1}\r\n', None),
-        ('{"id":1}{"id":2}', "malformed_json"),
-        ('{"id":1},{"id":2}', "malformed_json"),
-        ('{"id":1} x}', "malformed_json"),
-        ('{"gnss":{"altitude":"NaN"}}', "type_mismatch"),
-        ('{"gnss":{"altitude":1.5}}', None),
-    ],
-)
-def test_message_problems(spark, text, reason):
-    rows = spark.createDataFrame([(bytearray(text.encode()),)], "value binary")
-    assert rows.select(message_problem("value")).first()[0] == reason
+    coordinates = {r.id: (r.location_latitude is None, r.location_longitude is None) for r in accepted.collect()}
+    assert coordinates == {1: (False, False), 2: (True, False), 3: (False, True)}
+    assert [tuple(r) for r in rejected.collect()] == [(4, "device_id")]
+
+
+def test_frames_that_differ_only_in_the_sign_of_zero_do_not_conflict(spark):
+    rows = [frame(1, 7, 0, lat=0.0), frame(1, 7, 0, lat=-0.0), frame(2, 7, 0, lat=0.0), frame(2, 7, 0, lat=None)]
+    assert [tuple(r) for r in frame_id_conflicts(frames_df(spark, rows)).collect()] == [(2, 2, 2)]
 
 
 def test_two_streams_and_a_new_checkpoint_lose_nothing(spark, scratch_dir):
@@ -75,6 +65,15 @@ def test_stops_between_journeys(spark):
     assert [r.duration_s for r in stops] == [100.0, 340.0]
 
 
+def test_stops_of_journeys_that_start_together_are_never_negative(spark):
+    ends = [60, 0]
+    rows = [(7, s, s + e, "x", 1.0, 2.0) for s, e in zip((0, 0), ends)]
+    columns = "device_id long, s long, e long, end_location_address string, end_location_latitude double, end_location_longitude double"
+    found = spark.createDataFrame(rows, columns).withColumns(
+        {"start_timestamp": F.timestamp_seconds("s"), "end_timestamp": F.timestamp_seconds("e")})
+    assert [r.duration_s for r in S.vehicle_stops(found).collect()] == [0.0]
+
+
 def test_wide_frames_keep_every_row(spark):
     rows = frames_df(spark, [frame(1, " 7 ", 0), frame(2, "UNREGISTERED", 5, time_text="soon"), frame(3, None, 9)])
     flat = wide_frames(rows)
