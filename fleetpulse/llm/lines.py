@@ -139,13 +139,15 @@ def _kept_lines(text: str, bitmap: bytes | None) -> tuple[list[str], int]:
 def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Remove from every text the long lines that at least ``min_docs`` documents hold.
 
-    The document with the largest ``doc_id`` keeps them. Adds ``n_lines`` (before) and ``n_dropped``.
+    The document with the largest ``doc_id`` keeps them. Adds ``n_lines`` (before) and ``n_dropped``, in
+    place of columns with these names; all other columns stay.
     A null text is one empty line and becomes empty; rows with an equal ``doc_id`` count as one
     document and lose the same line numbers; documents without a ``doc_id`` lose nothing.
     """
     known = docs.filter(F.col("doc_id").isNotNull())
-    bitmaps = drop_bitmaps(dropped_lines(line_digests(known, min_chars), min_docs))
-    base = docs.drop("n_lines", "n_dropped", "dropped")
+    base = docs.drop("n_lines", "n_dropped")
+    own = "_" * max(map(len, base.columns)) + "dropped"  # longer than any column of the documents
+    bitmaps = drop_bitmaps(dropped_lines(line_digests(known, min_chars), min_docs)).withColumnRenamed("dropped", own)
     names = [*base.columns, "n_lines", "n_dropped"]
     text_at = base.columns.index("text")
 
@@ -162,5 +164,5 @@ def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
             yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(gone, pa.int64())], names)
 
     # bitmaps grow with the corpus, so they are never broadcast
-    joined = base.join(bitmaps.hint("merge"), "doc_id", "left").select(*base.columns, "dropped")
+    joined = base.join(bitmaps.hint("merge"), "doc_id", "left").select(*base.columns, own)
     return joined.mapInArrow(apply, base.schema.add("n_lines", "long").add("n_dropped", "long"))

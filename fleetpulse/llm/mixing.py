@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.storage import stored
 from fleetpulse.llm.words import word_counts
 
+_WORDS_PER_SHARD = 1 << 28
+
 
 def target_sizes(sizes: dict[str | None, int], weights: tuple[int, ...], max_repeats: int) -> dict[str | None, float]:
     """Words that each source gives: its weight's share of all words, at most so many times its size.
@@ -64,8 +66,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("nth", F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0))))
 
 
-def _sized(docs: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """Documents with their number of words, their block and their place in the block."""
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """Documents with their number of words, a draw for their block and their place in it."""
     schema = docs.drop("text").schema.add("size", "long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +80,7 @@ def _sized(docs: DataFrame, blocks: int, seed: int) -> DataFrame:
     draw = lambda n: F.when(F.col("doc_id").isNull(), F.xxhash64(own, F.lit(n))).otherwise(F.xxhash64("doc_id", F.lit(n)))
     return counted.withColumns(
         {
-            "block": F.pmod(draw(seed), F.lit(blocks)).cast("int"),
+            "draw": draw(seed),
             "place": draw(seed + 1),
         }
     )
@@ -88,8 +90,8 @@ def mix_plan(
     docs: DataFrame,
     weights: tuple[int, ...] = (5, 2, 1),
     max_repeats: int = 3,
-    shards: int = 64,
-    blocks: int = 512,
+    shards: int | None = None,
+    blocks: int | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """How often and where the mix takes each document.
@@ -98,12 +100,19 @@ def mix_plan(
     counted), ``copies`` (shards of the whole copies, one entry for each) and ``cut`` (words of a last
     partial copy in shard ``cut_shard``, else null). ``row`` and ``nth`` tell rows apart whose ``doc_id``
     is null or repeated. Reruns give the same plan. Documents without
-    words are taken with their block. One row per source and block comes to the driver: sources are
-    the named parts of a mix, and each has ``blocks`` blocks whatever its size.
+    words are taken with their block.
+
+    Unless given, there is a shard for every 2**28 words, and at least 64, and the sources together have
+    eight blocks for each shard, and each at least 512. A row for each block comes to the driver: sources
+    are the named parts of a mix, not single sites.
     """
     spark = docs.sparkSession
     keyed = docs.select("doc_id", "source", "text", _row_key().alias("row"))
-    sized = stored(_numbered(_sized(keyed, blocks, seed)), "document-sizes")
+    sized = stored(_numbered(_sized(keyed, seed)), "document-sizes")
+    total, n_sources = sized.groupBy("source").agg(F.sum("size").alias("n")).agg(F.sum("n"), F.count("*")).first()
+    shards = shards or max(64, (total or 0) // _WORDS_PER_SHARD)
+    blocks = blocks or max(512, 8 * shards // max(n_sources, 1))
+    sized = sized.withColumn("block", F.pmod("draw", F.lit(blocks)).cast("int")).drop("draw")
     found = sized.groupBy("source", "block").agg(F.sum("size").alias("size")).collect()
     by_source: dict[str | None, dict[int, int]] = {}
     for row in found:
@@ -143,7 +152,7 @@ def mix_plan(
         "_source string, _block int, source_size long, target double, copies array<int>, budget long, cut_shard int",
     )
     dealt = sized.join(
-        F.broadcast(plan), sized.source.eqNullSafe(plan._source) & (sized.block == plan._block)
+        plan, sized.source.eqNullSafe(plan._source) & (sized.block == plan._block)
     ).drop("_source", "_block")
     # documents of a block that is taken in part, in their random order, until its budget is used
     before = Window.partitionBy("source", "block").orderBy("place", "row", "nth").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ of that length. Only the histogram reaches the driver.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.storage import stored
 
 _PIECES = "{key} {type}, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
-_CACHED_WORDS = 800_000
-_PUNCTUATION = """!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"""
+_ALNUM, _PUNCTUATION = np.zeros((2, 256), bool)
+_ALNUM[list(string.ascii_lowercase.encode() + string.digits.encode())] = True
+_PUNCTUATION[list(string.punctuation.encode())] = True
 
 
 class CapacityTree:
@@ -98,76 +100,76 @@ def best_fit_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, i
     return steps
 
 
-class WordTokens(dict):
-    """Token ids of space-separated chunks as little-endian bytes, each chunk encoded once.
+class WordTokens:
+    """Token ids of texts as little-endian bytes, each word encoded once.
 
-    For tokenizers that lower-case, drop white space, split letters from punctuation and mark word
-    ends in their tokens, so that a text's ids are its words' ids in a row. New chunks are taken
-    apart at line breaks, before closing punctuation and by their first letter's case, and the new
-    words among them are encoded together.
+    For tokenizers that lower-case, drop white space, split letters and digits from punctuation and mark
+    word ends in their tokens, so that a text's ids are its words' ids in a row. Texts are cut at white space
+    and between an ASCII letter or digit and the ASCII punctuation behind it, which leaves few different
+    words. Those used of late are kept: when ``most_words`` are known, all but the current generation go.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.most_words = most_words
+        self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def texts_ids(self, texts: list[str]) -> Iterator[bytes]:
         """The token ids of each text."""
         rows, fresh = [], set()
-        for text in texts:
-            chunks = text.split(" ")
-            ids = list(map(self.get, chunks))
-            holes = [i for i, known in enumerate(ids) if known is None] if None in ids else []
-            fresh.update(chunks[i] for i in holes)
-            rows.append((ids, [(i, chunks[i]) for i in holes]))
-        if len(self) + len(fresh) > _CACHED_WORDS:
-            self.clear()
-        self._learn(fresh)
-        for ids, holes in rows:
-            for i, chunk in holes:
-                ids[i] = self[chunk]
+        for text, words in zip(texts, _words(texts)):
+            if "<|" in text:  # may hold one of the vocabulary's special tokens
+                rows.append(([self._encoded(text)], [], []))
+                continue
+            ids = list(map(self.known.get, words))
+            holes = [i for i, found in enumerate(ids) if found is None] if None in ids else []
+            fresh.update(words[i] for i in holes)
+            rows.append((ids, holes, words))
+        if len(self.known) + len(fresh) > self.most_words:
+            self.known, self.earlier = {}, self.known
+        again = fresh & self.earlier.keys()
+        learnt = {word: self.earlier[word] for word in again} | self._learnt(fresh - again)
+        self.known |= learnt
+        for ids, holes, words in rows:
+            for i in holes:
+                ids[i] = learnt[words[i]]
             yield b"".join(ids)
 
-    def _learn(self, chunks: set[str]) -> None:
-        parts = {chunk: _parts(chunk) for chunk in chunks}
-        fresh = {part for found in parts.values() for part in found} - self.keys()
-        words = [part for part in fresh if part.isalpha()]
-        ids = np.array(self._encoded(" ".join(words)), "<u4")
-        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-        if len(ends) == len(words):
-            data = ids.tobytes()
-            for word, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist()):
-                self[word] = data[a:b]
-        else:  # a letter that the tokenizer doesn't count as one
-            words = []
-        for part in fresh.difference(words):
-            self[part] = np.array(self._encoded(part), "<u4").tobytes()
-        for chunk, found in parts.items():
-            self[chunk] = b"".join([self[part] for part in found])
-
-    def _encoded(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-
-def _parts(chunk: str) -> list[str]:
-    """Parts of a chunk whose ids in a row are the chunk's."""
-    if "<|" in chunk:  # may hold one of the vocabulary's special tokens
-        return [chunk]
-    parts = []
-    for line in chunk.split("\n"):
-        if "A" <= line[:1] <= "Z":
-            line = line[0].lower() + line[1:]
-        head = line.rstrip(_PUNCTUATION)
-        if head and len(head) < len(line) and head[-1].isalnum():
-            parts += [head, line[len(head) :]]
-        else:
-            parts.append(line)
-    return parts
+    def _learnt(self, words: set[bytes]) -> dict[bytes, bytes]:
+        texts = {word: word.decode() for word in words}
+        plain = [word for word, text in texts.items() if text.isalpha()]
+        ids = self._encoded(" ".join([texts[word] for word in plain]))
+        ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
+        if len(ends) != len(plain):  # a letter that the tokenizer doesn't count as one
+            return {word: self._encoded(text) for word, text in texts.items()}
+        found = {word: ids[a:b] for word, a, b in zip(plain, [0, *ends[:-1].tolist()], ends.tolist())}
+        return found | {word: self._encoded(texts[word]) for word in words - found.keys()}
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def _words(texts: list[str]) -> Iterator[list[bytes]]:
+    """The words of each text, ASCII letters lower-cased, punctuation behind a letter or digit apart."""
+    parts = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(parts).lower(), np.uint8)
+    cut = np.zeros(len(data) + 1, np.int64)
+    cut[1:-1] = _ALNUM[data[:-1]] & _PUNCTUATION[data[1:]] if len(data) else 0
+    shift = np.cumsum(cut)
+    spaced = np.full(len(data) + shift[-1], ord(" "), np.uint8)
+    spaced[np.arange(len(data)) + shift[:-1]] = data
+    spaced = spaced.tobytes()
+    at = 0
+    for end in np.cumsum([len(part) for part in parts]).tolist():
+        until = end + int(shift[end]) if end < len(data) else len(spaced)
+        yield spaced[at:until].split()
+        at = until
 
 
 def pack_documents(

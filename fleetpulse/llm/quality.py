@@ -112,7 +112,8 @@ def judge_documents(
 ) -> DataFrame:
     """Rule counts, ``base_failed``, the host's ``host_failure_rate`` and ``kept`` for every document.
 
-    ``keep`` names the columns of ``docs`` to carry (all by default). A document is kept when it
+    ``keep`` names the columns of ``docs`` to carry (all by default); those with names of result columns
+    are replaced. A document is kept when it
     passes the base rules and its host's shrunk failure rate is at most ``max_failure_rate``.
     """
     keep = docs.columns if keep is None else keep

@@ -72,7 +72,7 @@ def shared_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of every document."""
     return mixing.mix_plan(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", F.size("copies").alias("n_copies")
+        "doc_id", "size", "source_size", "target", "taken", F.size("copies").alias("n_copies"), F.col("copies").alias("shards")
     )
 
 
