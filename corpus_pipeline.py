@@ -18,6 +18,7 @@ from fleetpulse.llm.queries import tokenizer_file
 from fleetpulse.llm.storage import discard, folders_made, stored
 from fleetpulse.sources.tables import read_table
 
+_READ = ["doc_id", "text", "source"]  # columns that stages read
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -38,23 +39,30 @@ def _stage(make: Stage) -> Stage:
     return run_stage
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``source`` of ``docs``, and all other columns out of the way in one struct."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in _READ]
+    return docs.select(*_READ, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
 def _documents(changed: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like``, with the number of characters brought up to date if there is one."""
+    """The columns of ``like`` from rows of :func:`_apart`, with the number of characters brought up to date."""
+    columns = [F.col(name) if name in _READ else F.col("_others")[name].alias(name) for name in like.columns]
     if "n_chars" in like.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
-    return changed.select(*like.columns)
+        columns[like.columns.index("n_chars")] = F.length("text").cast(like.schema["n_chars"].dataType).alias("n_chars")
+    return changed.select(*columns)
 
 
 @_stage
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a source that mostly does."""
-    return quality.judge_documents(docs).filter("kept").select(*docs.columns)
+    return _documents(quality.judge_documents(_apart(docs)).filter("kept"), docs)
 
 
 @_stage
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long lines that many of them share."""
-    return _documents(lines.without_shared_lines(docs), docs)
+    return _documents(lines.without_shared_lines(_apart(docs)), docs)
 
 
 @_stage
@@ -72,7 +80,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 @_stage
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of all sources in their target shares; repeated ones appear once for each copy."""
-    return _documents(mixing.mixed_documents(docs, mixing.mix_plan(docs)), docs)
+    return _documents(mixing.mixed_documents(_apart(docs), mixing.mix_plan(docs)), docs)
 
 
 @_stage
