@@ -160,3 +160,17 @@ def fuel_theft_events(frames: DataFrame, **options) -> DataFrame:
     """Suspected fuel-theft alerts from raw telemetry frames."""
     return fuel_theft_alerts(fuel_readings(frames), **options)
 
+
+
+def reconciled_alerts(live: DataFrame, true: DataFrame) -> DataFrame:
+    """Live alerts against those of the complete readings: one row per vehicle and time of either.
+
+    ``status`` is ``confirmed`` (in both), ``missed`` (only in ``true``) or ``false`` (only in ``live``).
+    """
+    key = ["device_id", "created"]
+    seen = live.select(*key, F.lit(True).alias("_live")).distinct()
+    found = true.select(*key, F.lit(True).alias("_true")).distinct()
+    status = (
+        F.when(F.col("_live").isNull(), "missed").when(F.col("_true").isNull(), "false").otherwise("confirmed")
+    )
+    return seen.join(found, key, "full").select(*key, status.alias("status"))

@@ -269,3 +269,44 @@ def vehicle_stops(journeys: DataFrame) -> DataFrame:
         F.col("end_location_latitude").alias("location_latitude"),
         F.col("end_location_longitude").alias("location_longitude"),
     )
+
+
+def device_day_rollup(frames: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day: frames, located frames and seconds with ignition on.
+
+    The time between two neighbouring frames that both have the ignition on counts, however long it is,
+    on the days it falls in; frames without ignition state are passed over. Frames are ordered within
+    their day only. What crosses midnight comes from each day's first and last state, carried over days
+    without any; days without frames have no row.
+    """
+    day_us = 86_400_000_000
+    timed = timed_frames(frames).select(
+        "device_id", utc_day("timestamp").alias("day"), F.unix_micros("timestamp").alias("t"), "id", "ignition", "located"
+    )
+    state = F.when(F.col("ignition").isNotNull(), F.struct("t", "id", "ignition"))
+    in_day = Window.partitionBy("device_id", "day").orderBy("state")
+    earlier = F.lag("state").over(in_day)
+    both_on = earlier.ignition & F.col("state.ignition")
+    days = (
+        timed.withColumn("state", state)
+        .withColumn("on_us", F.when(both_on, F.col("state.t") - earlier.t))
+        .groupBy("device_id", "day")
+        .agg(
+            F.count("*").alias("frames"),
+            F.sum(F.col("located").cast("long")).alias("located_frames"),
+            F.coalesce(F.sum("on_us"), F.lit(0)).alias("on_us"),
+            F.min("state").alias("first"),
+            F.max("state").alias("last"),
+        )
+    )
+    over_days = Window.partitionBy("device_id").orderBy("day")
+    before = F.last("last", ignorenulls=True).over(over_days.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("first", ignorenulls=True).over(over_days.rowsBetween(1, Window.unboundedFollowing))
+    begin = F.unix_date("day").cast("long") * day_us
+    into = F.when(F.col("before.ignition") & F.col("first.ignition"), F.col("first.t") - begin).otherwise(0)
+    out_of = F.when(F.col("last.ignition") & F.col("after.ignition"), begin + day_us - F.col("last.t")).otherwise(0)
+    through = F.when(F.col("before.ignition") & F.col("after.ignition"), day_us).otherwise(0)
+    on_us = F.when(F.col("first").isNull(), through).otherwise(F.col("on_us") + into + out_of)
+    return days.withColumns({"before": before, "after": after}).select(
+        "device_id", "day", "frames", "located_frames", (on_us / 1_000_000).alias("ignition_on_s")
+    )

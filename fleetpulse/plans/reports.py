@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts as A
 from fleetpulse.operators import journeys as J
+from fleetpulse.operators import new_routes
 from fleetpulse.operators import quality as Q
 from fleetpulse.operators import records as R
 from fleetpulse.operators import summaries as S
@@ -98,6 +99,16 @@ def alerts_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.alerts_daily_counts(read_table(spark, tables_dir, "alert_records"))
 
 
+def device_day_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and UTC day: frames, located frames and time with ignition on."""
+    return S.device_day_rollup(_frames(spark, tables_dir))
+
+
+def new_route_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes driven more than once that no label covers yet."""
+    return new_routes.new_route_candidates(R.collapse_repeats(read_table(spark, tables_dir, "journey_records")))
+
+
 THROTTLE_EVENTS_PER_JOURNEY_SQL = f"""WITH {JOURNEYS_CTE},
 throttle AS (
   SELECT device_id, ts AS created, throttle_level FROM timed WHERE throttle_level >= 20
