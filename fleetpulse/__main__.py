@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
 
     p = jobs_parser.add_parser("relabel")
     p.add_argument("--journeys-store", required=True)
+    p.add_argument("--new-store", required=True, help="new folder for the relabelled journeys")
     p.add_argument("--model", required=True)
 
     p = jobs_parser.add_parser("load-frames")
@@ -63,7 +64,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "train-routes":
         jobs.route_training_job(spark, spark.read.parquet(args.journeys), args.model).show()
     elif args.job == "relabel":
-        print(f"journeys stored: {jobs.relabel_journeys_job(spark, args.journeys_store, args.model).count()}")
+        relabelled = jobs.relabel_journeys_job(spark, args.journeys_store, args.new_store, args.model)
+        print(f"journeys stored: {relabelled.count()}")
     elif args.job == "load-frames":
         frames = jobs.read_frames_checked(spark, args.frames, args.format)
         print(f"frames stored: {jobs.frames_load_job(frames, args.frames_store, args.rejects).count()}")
