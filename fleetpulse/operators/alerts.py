@@ -56,15 +56,15 @@ def fuel_readings(frames: DataFrame) -> DataFrame:
     )
 
 
-def fuel_theft_alerts(
+def fuel_drops(
     readings: DataFrame,
     min_drop: int = FUEL_DROP,
     min_gap_seconds: int = FUEL_GAP_SECONDS,
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Suspected fuel theft over tank readings, per vehicle in (time, id) order.
+    """Tank readings at which fuel theft is suspected, each with ``baseline_level``, the level it fell from.
 
-    The rule keeps a buffer per vehicle. For each reading, the baseline is the newest buffered
+    The rule keeps a buffer per vehicle, in (time, id) order. For each reading, the baseline is the newest buffered
     reading at least ``min_gap_seconds`` older; if it exists and its level exceeds the current one
     by ``min_drop`` or more, an alert is raised. Then the baseline and everything older leave the
     buffer and the current reading joins it.
@@ -144,7 +144,12 @@ def fuel_theft_alerts(
         & (F.col("_prev_t") - F.col("_baseline.t") < gap_us)
         & (F.col("_baseline.level") - F.col("fuel_level") >= min_drop)
     )
-    return fired.select(
+    return fired.select(*readings.columns, F.col("_baseline.level").alias("baseline_level"))
+
+
+def fuel_theft_alerts(readings: DataFrame, **options) -> DataFrame:
+    """Suspected fuel-theft alerts from tank readings, found as in :func:`fuel_drops`."""
+    return fuel_drops(readings, **options).select(
         alert_id("fuel", "device_id", "timestamp", "id").alias("id"),
         "device_id",
         F.col("timestamp").alias("created"),

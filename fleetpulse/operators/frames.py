@@ -80,8 +80,8 @@ def leaf_columns(kind: StructType) -> list[Column]:
     return [F.col(path).alias(_snake(path)) for path in leaf_paths(kind)]
 
 
-def dedupe_frames(frames: DataFrame) -> DataFrame:
-    """One flat row per frame, however often it was delivered, with the first receipt time.
+def first_deliveries(frames: DataFrame) -> DataFrame:
+    """One nested row per frame, however often it was delivered, with the first receipt time.
 
     Rows that agree in everything but ``server`` are deliveries of one frame. The first has the earliest
     readable receipt time, then the smallest text. One aggregation; repeats are combined before the shuffle.
@@ -94,7 +94,12 @@ def dedupe_frames(frames: DataFrame) -> DataFrame:
     content = [c for c in frames.columns if c != "server"]
     frame = frames.groupBy(*content).agg(first.alias("_first"))
     whole = frame.withColumn("server", F.struct(F.col("_first.timestamp").alias("timestamp")))
-    return whole.select(*leaf_columns(frames.schema))
+    return whole.select(*frames.columns)
+
+
+def dedupe_frames(frames: DataFrame) -> DataFrame:
+    """:func:`first_deliveries` with all fields as flat columns."""
+    return first_deliveries(frames).select(*leaf_columns(frames.schema))
 
 
 def wide_frames(frames: DataFrame) -> DataFrame:

@@ -148,8 +148,8 @@ def run_frames(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFram
     return run_frames_from_flat(flat_frames(frames), bucket_seconds)
 
 
-def run_frames_from_flat(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """As :func:`run_frames`, from frames already flattened by ``flat_frames``."""
+def run_frames_from_flat(flat: DataFrame, bucket_seconds: int = DAY_SECONDS, also: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`run_frames`, from frames already flattened by ``flat_frames``; columns in ``also`` are carried along."""
     located = flat.where(
         F.col("device_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("located")
     ).select(
@@ -162,6 +162,7 @@ def run_frames_from_flat(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) ->
         "location_longitude",
         "odometer",
         "fuel_used",
+        *also,
     )
     return annotate_runs(located, bucket_seconds)
 

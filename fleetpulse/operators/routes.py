@@ -11,6 +11,7 @@ Labels are compared exactly, so direction, case and trailing spaces make differe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -226,6 +227,43 @@ def label_journeys(model: PipelineModel, journeys: DataFrame, confidence: float
     return predict_routes(model, filled).withColumns({"label": label} | restored).select(*journeys.columns)
 
 
+def validate_routes(training: DataFrame, reg_param: float, max_iter: int, parts: int = 4, seed: int = 42) -> DataFrame:
+    """Per route: how many of its journeys a model labels right that has never seen them or a copy of them.
+
+    The training rows are dealt to ``parts`` by a hash of everything but the id, so that stored repeats stay
+    together. Each part is labelled by a model with the given settings, trained on jittered copies of the
+    other parts. ``correct``, ``unknown`` and ``wrong`` add up to ``journeys``. Rows with a NaN coordinate are
+    left out; a part that leaves no other rows to learn from is unknown. No training rows is an error.
+    """
+    real = F.lit(True)
+    for c in COORDINATES:
+        real = real & ~F.isnan(c)
+    content = [c for c in training.columns if c != "id"]
+    part = F.pmod(F.xxhash64(*content, F.lit(seed)), F.lit(parts)).cast("int")
+    rows = training.where(real).select("id", "device_id", "label", *COORDINATES, F.col("label").alias("route"), part.alias("part"))
+    sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    if not sizes:
+        raise ValueError("no training rows: no stored journey has a route label and coordinates")
+    labelled = []
+    for number, size in sizes.items():
+        own, others = rows.where(F.col("part") == number), sum(sizes.values()) - size
+        if others:
+            pipeline, regression = route_pipeline()
+            regression.setParams(regParam=reg_param, maxIter=max_iter)
+            fit_partitions = -(-others * COPIES // ROWS_PER_FIT_PARTITION)
+            model = pipeline.fit(augment_routes(rows.where(F.col("part") != number), seed=seed, partitions=fit_partitions))
+            own = label_journeys(model, own)
+        else:
+            own = own.withColumn("label", F.lit(UNKNOWN))
+        labelled.append(own.select("route", "label"))
+    given = reduce(DataFrame.union, labelled)
+    right, unsure = F.col("label") == F.col("route"), F.col("label") == UNKNOWN
+    return given.groupBy("route").agg(
+        F.count("*").alias("journeys"), F.count_if(right).alias("correct"), F.count_if(unsure).alias("unknown"),
+        F.count_if(~right & ~unsure).alias("wrong"),
+    ).withColumnRenamed("route", "label")
+
+
 def evaluate(model: PipelineModel, test_side: DataFrame) -> dict[str, float]:
     """Weighted F1, weighted precision, weighted recall and accuracy on held-out rows."""
     scored = model.transform(test_side).select("label_ind", "prediction").persist()

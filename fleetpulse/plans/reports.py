@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts as A
+from fleetpulse.operators import driving
 from fleetpulse.operators import journeys as J
 from fleetpulse.operators import new_routes
 from fleetpulse.operators import quality as Q
 from fleetpulse.operators import records as R
 from fleetpulse.operators import summaries as S
+from fleetpulse.operators import tracks
 from fleetpulse.operators.frames import timed_frames
 from fleetpulse.plans.expected_sql import FLAT_FRAMES_CTE, JOURNEYS_CTE, iso_utc_sql, stable_id_sql
+from fleetpulse.schemas import FRAME_WITH_LIMIT
 from fleetpulse.sources import read_table
+from fleetpulse.sources.messages import readable_frames
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +113,27 @@ def new_route_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_routes.new_route_candidates(R.collapse_repeats(read_table(spark, tables_dir, "journey_records")))
 
 
+def speeding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When, for how long and by how much each vehicle drove above the speed limit its messages report."""
+    messages = readable_frames(read_table(spark, tables_dir, "telemetry_messages"), declared=FRAME_WITH_LIMIT)
+    return driving.speeding_periods(driving.speed_readings(messages.select("frame.*")))
+
+
+def fleet_peak_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most vehicles under way at one moment of each day."""
+    return driving.fleet_peak_use(read_table(spark, tables_dir, "journey_records"))
+
+
+def fuel_theft_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much fuel each suspected theft took, in the vehicle's own unit."""
+    return driving.fuel_theft_losses(_frames(spark, tables_dir))
+
+
+def journey_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The path of every journey, reduced to the points that shape it."""
+    return tracks.journey_tracks(_frames(spark, tables_dir))
+
+
 THROTTLE_EVENTS_PER_JOURNEY_SQL = f"""WITH {JOURNEYS_CTE},
 throttle AS (
   SELECT device_id, ts AS created, throttle_level FROM timed WHERE throttle_level >= 20

@@ -65,6 +65,16 @@ FRAME_SCHEMA: T.StructType = _struct(
     ignition=_status(),
 )
 
+# The declared frame with the speed limit of the road, which some trackers add.
+FRAME_WITH_LIMIT: T.StructType = T.StructType(
+    [
+        T.StructField(f.name, T.StructType([*f.dataType.fields, T.StructField("speedLimit", T.DoubleType())]))
+        if f.name == "gnss"
+        else f
+        for f in FRAME_SCHEMA.fields
+    ]
+)
+
 JOURNEY_DDL = (
     "id STRING, device_id BIGINT, start_timestamp TIMESTAMP, start_location_address STRING, "
     "start_location_latitude DOUBLE, start_location_longitude DOUBLE, end_timestamp TIMESTAMP, "

@@ -49,10 +49,12 @@ def _infinite(value: Column, kind: T.DataType) -> Column:
     return found
 
 
-def with_parsed_frame(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+def with_parsed_frame(
+    text: Column, use: Callable[[Column, Column, Column], Column], declared: T.StructType = FRAME_SCHEMA
+) -> Column:
     """``use(frame, complete, fits)`` of a JSON text, which is parsed once.
 
-    ``frame`` is what is readable of the text, with the declared schema: a value that its field's type
+    ``frame`` is what is readable of the text, with the ``declared`` schema: a value that its field's type
     cannot hold is null, undeclared fields are dropped, and of repeated names the last counts. ``complete``
     tells whether the text is exactly one complete JSON object, white space around it allowed; if not, the
     frame is null. ``fits`` tells whether all declared fields in it hold values of their types.
@@ -60,7 +62,7 @@ def with_parsed_frame(text: Column, use: Callable[[Column, Column, Column], Colu
     The parser stops after the first value and would not see what follows it. So a last field is put into
     the object before its closing brace, and only if that field is read was the brace the object's own.
     """
-    schema = T.StructType([*FRAME_SCHEMA.fields, T.StructField(_FAULT, T.StringType()), T.StructField(_END, T.BooleanType())])
+    schema = T.StructType([*declared.fields, T.StructField(_FAULT, T.StringType()), T.StructField(_END, T.BooleanType())])
     trimmed = F.rtrim(text, F.lit(_SPACE))
     ending = f'"{_END}":true}}'
     marked = F.when(text.rlike(f"^[{_SPACE}]*\\{{[{_SPACE}]*\\}}[{_SPACE}]*\\z"), F.lit("{" + ending)).when(
@@ -69,19 +71,19 @@ def with_parsed_frame(text: Column, use: Callable[[Column, Column, Column], Colu
 
     def read(parsed: Column) -> Column:
         complete = F.coalesce(parsed[_END], F.lit(False))
-        frame = F.when(complete, F.struct(*[finite_values(parsed[f.name], f.dataType).alias(f.name) for f in FRAME_SCHEMA.fields]))
-        return use(frame, complete, complete & parsed[_FAULT].isNull() & ~_infinite(parsed, FRAME_SCHEMA))
+        frame = F.when(complete, F.struct(*[finite_values(parsed[f.name], f.dataType).alias(f.name) for f in declared.fields]))
+        return use(frame, complete, complete & parsed[_FAULT].isNull() & ~_infinite(parsed, declared))
 
     return F.transform(F.array(F.from_json(marked, schema, _JSON_RULES)), read)[0]
 
 
-def readable_frames(messages: DataFrame, value: str = "value") -> DataFrame:
+def readable_frames(messages: DataFrame, value: str = "value", declared: T.StructType = FRAME_SCHEMA) -> DataFrame:
     """Add ``frame``: what is readable of each message (see :func:`with_parsed_frame`).
 
     Invalid UTF-8 bytes read as U+FFFD. Every record keeps its row.
     """
     text = F.make_valid_utf8(value_text(value))
-    return messages.withColumn("frame", with_parsed_frame(text, lambda frame, complete, fits: frame))
+    return messages.withColumn("frame", with_parsed_frame(text, lambda frame, complete, fits: frame, declared))
 
 
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:

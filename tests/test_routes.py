@@ -162,3 +162,16 @@ def test_classes_are_numbered_by_the_rows_given(spark):
     side = spark.createDataFrame([("b", 1.0, 1.0, 1.0, i / 9) for i in range(9)] + [("a", 5.0, 5.0, 5.0, i / 9) for i in range(8)], names)
     stored = spark.createDataFrame([("a",), ("a",), ("b",)], ["label"])
     assert R.route_labels(R.train_route_model(side, folds=2, label_rows=stored).model) == ["a", "b"]
+
+
+def test_validation_never_labels_with_a_model_that_saw_the_journey(spark, small_tables):
+    repeats = [(f"{i}{r[0]}", *r[1:]) for i in range(3) for r in _route_rows()]  # each route is stored thrice, all alike
+    odd = [("n", 1, float("nan"), 16.0, 48.0, 16.0, 0, "home -> office")]
+    found = R.validate_routes(spark.createDataFrame(repeats + odd, JOURNEY_DDL), 0.001, 30).collect()
+    assert sorted((r.label, r.journeys, r.correct) for r in found) == sorted((r[7], 3, 0) for r in _route_rows())
+    assert all(r.correct + r.unknown + r.wrong == r.journeys for r in found)
+    with pytest.raises(ValueError, match="no training rows"):
+        R.validate_routes(spark.createDataFrame(odd, JOURNEY_DDL), 0.001, 30)
+
+    usual = [r for r in R.validate_routes(plans.training_rows(spark, small_tables), 0.001, 30).collect() if r.journeys >= 20]
+    assert usual and sum(r.correct for r in usual) >= 0.9 * sum(r.journeys for r in usual)
