@@ -167,6 +167,11 @@ def salvage(file: pa.NativeFile) -> Iterator[dict]:
         yield {"offset": lost, "length": size - lost, "gap": why}
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, and the folder's path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))  # Hadoop's connectors to S3 have names of their own
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int = 64 << 20) -> DataFrame:
     """Write ``record_id, uri, text, refers_to`` rows as archives in ``folder``; returns their paths.
 
@@ -175,7 +180,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _file_system(folder)
         name, paths, out = f"{root}/pages-{TaskContext.get().taskAttemptId()}", [], None
         for batch in batches:
             columns = (batch.column(c) for c in ("record_id", "uri", "text", "refers_to"))
@@ -199,7 +204,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     """All records and gaps of the archives named in column ``archive`` (paths in ``folder``'s store)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = _file_system(folder)
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             rows, held = [], 0
             with store.open_input_file(path) as file:
@@ -216,11 +221,18 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     return archives.repartition(max(archives.count(), 1)).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
+def whole_records(records: DataFrame) -> DataFrame:
+    """Records of archives that must be whole: the first gap in them ends the query, naming its place."""
+    place = F.concat_ws(" ", F.lit("damaged archive"), "archive", F.lit("at byte"), "offset", F.lit("for"), "length", F.lit("bytes:"), "gap")
+    return records.filter(F.assert_true(F.col("gap").isNull(), place).isNull())
+
+
 def archived_pages(pages: DataFrame, date: str = "2026-03-02T00:00:00Z") -> DataFrame:
     """Archive ``page_id, url, html`` and return what the archives say of each page.
 
     Of pages with an equal payload, the one with the largest ``page_id`` is a response and the others
-    revisit it. Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
+    revisit it. Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``. Should an archive
+    be damaged before it is read back, the query fails instead of leaving pages out.
     """
     name = "urn:page:"
     payload = F.coalesce("html", F.lit(""))
@@ -237,7 +249,7 @@ def archived_pages(pages: DataFrame, date: str = "2026-03-02T00:00:00Z") -> Data
         F.concat(F.lit(name), "page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("text"), older.alias("refers_to")
     )
     folder = work_folder(pages.sparkSession, "archives")
-    records = read_archives(write_archives(rows, folder, date), folder, payloads=False).filter("gap IS NULL")
+    records = whole_records(read_archives(write_archives(rows, folder, date), folder, payloads=False))
 
     def number(column: str) -> Column:
         return F.substring_index(column, ":", -1).cast("long").alias("page_id" if column == "record_id" else column)
