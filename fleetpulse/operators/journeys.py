@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import stable_id
 from fleetpulse.operators.frames import flat_frames
+from fleetpulse.session import ensure_checkpoint_dir
 
 DAY_SECONDS = 86_400
 
@@ -249,37 +250,22 @@ def journey_id(device_id: Column | str, start: Column | str, start_frame_id: Col
     return stable_id("journey", device_id, F.unix_micros(start), start_frame_id)
 
 
+def _journey_columns() -> list[Column]:
+    """The 13 columns of journeys, from rows of :func:`_run_values`."""
+    ends = [f"{end}_{part}" for end in ("start", "end") for part in ("timestamp", "location_address", "location_latitude", "location_longitude")]
+    own = journey_id("device_id", "start_timestamp", "start_frame_id").alias("id")
+    return [own, *map(F.col, ["device_id", *ends, "distance", "consumption"]), F.lit("").alias("label")]
+
+
 def run_totals(kept: DataFrame) -> DataFrame:
     """Collapse kept run frames to one journey row per vehicle and run (run number dropped)."""
-    runs = _run_values(kept)
-    return runs.select(
-        journey_id("device_id", "start_timestamp", "start_frame_id").alias("id"),
-        "device_id",
-        "start_timestamp",
-        "start_location_address",
-        "start_location_latitude",
-        "start_location_longitude",
-        "end_timestamp",
-        "end_location_address",
-        "end_location_latitude",
-        "end_location_longitude",
-        "distance",
-        "consumption",
-        F.lit("").alias("label"),
-    )
+    return _run_values(kept).select(*_journey_columns())
 
 
 def journeys_with_start_frame(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Journeys from flat frames plus ``start_frame_id``, the id of each journey's first frame."""
     kept = run_frames_from_flat(flat, bucket_seconds).where(F.col("ignition"))
-    runs = _run_values(kept)
-    return run_totals(kept).join(
-        runs.select(
-            journey_id("device_id", "start_timestamp", "start_frame_id").alias("id"),
-            "start_frame_id",
-        ),
-        "id",
-    )
+    return _run_values(kept).select(*_journey_columns(), "start_frame_id")
 
 
 def journeys(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -292,52 +278,26 @@ def journeys_from_flat(flat: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Da
     return run_totals(run_frames_from_flat(flat, bucket_seconds).where(F.col("ignition")))
 
 
+def _on_every_frame(frames: DataFrame, end: str, bucket_seconds: int) -> DataFrame:
+    """Each kept frame with the time and place of its run's ``end`` ("start" or "end").
+
+    Run frames are checkpointed, since they are both aggregated and returned.
+    """
+    ensure_checkpoint_dir(frames.sparkSession)
+    kept = kept_run_frames(frames, bucket_seconds).drop("ignition", "odometer", "fuel_used").checkpoint()
+    run = ["device_id", "state_changed_group"]
+    values = [f"{end}_{part}" for part in ("timestamp", "location_address", "location_latitude", "location_longitude")]
+    return kept.select("id", *run).join(_run_values(kept).select(*run, *values), run).select("id", *run, *values)
+
+
 def run_start_values(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each kept frame with its run's first time and location, nulls kept."""
-    kept = kept_run_frames(frames, bucket_seconds)
-    runs = _run_values(kept).select(
-        "device_id",
-        "state_changed_group",
-        "start_timestamp",
-        "start_location_address",
-        "start_location_latitude",
-        "start_location_longitude",
-    )
-    return kept.select("id", "device_id", "state_changed_group").join(
-        runs, ["device_id", "state_changed_group"]
-    ).select(
-        "id",
-        "device_id",
-        "state_changed_group",
-        "start_timestamp",
-        "start_location_address",
-        "start_location_latitude",
-        "start_location_longitude",
-    )
+    return _on_every_frame(frames, "start", bucket_seconds)
 
 
 def run_end_values(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each kept frame with its run's last time and last non-null address and coordinates."""
-    kept = kept_run_frames(frames, bucket_seconds)
-    runs = _run_values(kept).select(
-        "device_id",
-        "state_changed_group",
-        "end_timestamp",
-        "end_location_address",
-        "end_location_latitude",
-        "end_location_longitude",
-    )
-    return kept.select("id", "device_id", "state_changed_group").join(
-        runs, ["device_id", "state_changed_group"]
-    ).select(
-        "id",
-        "device_id",
-        "state_changed_group",
-        "end_timestamp",
-        "end_location_address",
-        "end_location_latitude",
-        "end_location_longitude",
-    )
+    return _on_every_frame(frames, "end", bucket_seconds)
 
 
 def run_totals_from_frames(frames: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import parse_iso_utc
 from fleetpulse.operators.alerts import THROTTLE_THRESHOLD
 from fleetpulse.operators.frames import device_id_of, flat_frames, timed_frames
-from fleetpulse.operators.journeys import time_bucket
-
-HOUR_SECONDS = 3_600
 
 
 def utc_day(ts: str) -> F.Column:
@@ -22,49 +19,55 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def throttle_events_per_journey(
-    journey_rows: DataFrame,
-    flat: DataFrame,
-    threshold: int = THROTTLE_THRESHOLD,
-    bucket_seconds: int = HOUR_SECONDS,
-) -> DataFrame:
+def with_latest_journey(events: DataFrame, journey_rows: DataFrame) -> DataFrame:
+    """``events`` (``device_id``, ``created`` and more) with ``journey``: the vehicle's last to start by then, if any.
+
+    ``journey`` has ``start``, ``end`` and ``id``. Events and journey starts are ordered within their day only;
+    an event before its day's first start gets the latest journey of the days before.
+    """
+    started = F.struct(F.col("start_timestamp").alias("start"), F.col("end_timestamp").alias("end"), "id")
+    starts = journey_rows.select("device_id", F.col("start_timestamp").alias("_at"), started.alias("journey"))
+    points = events.select("device_id", F.col("created").alias("_at"), F.struct(*events.columns).alias("_event"))
+    both = starts.unionByName(points, allowMissingColumns=True).withColumn("_day", utc_day("_at"))
+    by_day = both.groupBy("device_id", "_day").agg(F.max("journey").alias("_latest"))
+    earlier_days = Window.partitionBy("device_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_day.select("device_id", "_day", F.last("_latest", ignorenulls=True).over(earlier_days).alias("_carried"))
+    by_now = F.max("journey").over(Window.partitionBy("device_id", "_day").orderBy("_at"))
+    return (
+        both.withColumn("_own", by_now)
+        .where(F.col("_event").isNotNull())
+        .join(carried, ["device_id", "_day"])
+        .select("_event.*", F.coalesce("_own", "_carried").alias("journey"))
+    )
+
+
+def throttle_events_per_journey(journey_rows: DataFrame, flat: DataFrame, threshold: int = THROTTLE_THRESHOLD) -> DataFrame:
     """Per finished journey: heavy-throttle alerts of the vehicle within [start, end] and the top level.
 
-    A range join done as an equi-join on (vehicle, hour bucket) plus the interval condition.
-    Each journey is listed once per hour it covers and each alert sits in the one hour of its
-    time, so a pair meets at most once and a bucket only pairs the few journeys of one vehicle in
-    one hour with that hour's alerts.
+    A vehicle's journeys follow one another and share at most an instant. So an alert lies in the journey that
+    started last, if at all, and in those that end at the alert's very time.
     """
-    finished = journey_rows.where(F.col("end_timestamp").isNotNull()).select(
-        "id", "device_id", "start_timestamp", "end_timestamp"
+    finished = journey_rows.where(F.col("end_timestamp").isNotNull())
+    heavy = flat.where(F.col("throttle_level") >= threshold)
+    alerts = heavy.groupBy("device_id", F.col("timestamp").alias("created")).agg(
+        F.count("*").alias("n"), F.max("throttle_level").alias("level")
     )
-    covered = finished.withColumn(
-        "_bucket",
-        F.explode(
-            F.sequence(
-                time_bucket("start_timestamp", bucket_seconds),
-                time_bucket("end_timestamp", bucket_seconds),
-            )
-        ),
+    placed = with_latest_journey(alerts, finished)
+    inside = placed.where(F.col("created") <= F.col("journey.end")).select("device_id", "journey.*", "n", "level")
+    ending = finished.select("device_id", F.col("start_timestamp").alias("start"), F.col("end_timestamp").alias("end"), "id")
+    touching = (
+        ending.join(placed.withColumnRenamed("created", "end"), ["device_id", "end"])
+        .where(F.col("journey.id") != F.col("id"))
+        .select("device_id", "start", "end", "id", "n", "level")
     )
-    # The heavy-throttle alerts, one per qualifying frame, with their level.
-    alerts = flat.where(F.col("throttle_level") >= threshold).select(
-        F.col("device_id").alias("_device"),
-        F.col("timestamp").alias("created"),
-        F.col("throttle_level").alias("_level"),
-    ).withColumn("_bucket", time_bucket("created", bucket_seconds))
-    matched = covered.join(
-        alerts,
-        (covered.device_id == alerts._device)
-        & (covered._bucket == alerts._bucket)
-        & (alerts.created >= covered.start_timestamp)
-        & (alerts.created <= covered.end_timestamp),
-        "left",
+    none = ending.select("*", F.lit(0).cast("long").alias("n"), F.lit(None).cast("int").alias("level"))
+    return (
+        inside.unionByName(touching)
+        .unionByName(none)
+        .groupBy("id", "device_id", F.col("start").alias("start_timestamp"), F.col("end").alias("end_timestamp"))
+        .agg(F.sum("n").alias("throttle_events"), F.max("level").cast("int").alias("max_level"))
+        .drop("id")
     )
-    return matched.groupBy("id", "device_id", "start_timestamp", "end_timestamp").agg(
-        F.count("created").alias("throttle_events"),
-        F.max("_level").cast("int").alias("max_level"),
-    ).drop("id")
 
 
 def device_daily_summary(journey_rows: DataFrame, throttle: DataFrame, fuel: DataFrame) -> DataFrame:
@@ -215,41 +218,16 @@ def approx_active_devices_daily(frames: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
-def alerts_in_journeys(alerts: DataFrame, journey_rows: DataFrame,
-                       bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
+def alerts_in_journeys(alerts: DataFrame, journey_rows: DataFrame) -> DataFrame:
     """Each alert with the journey it happened in, or ``parked`` when it fell outside every journey.
 
-    A journey contains an alert of the same vehicle when ``start <= created <= end``; if two
-    journeys touch at that instant the later-starting one is named. Matched as an equi-join on
-    (vehicle, hour bucket) plus the interval, so no vehicle's journeys are paired with all of its
-    alerts; each alert keeps exactly one row.
+    A journey contains an alert of the same vehicle when ``start <= created <= end``. A vehicle's journeys
+    follow one another; where two touch at the alert's time, the later one is named.
     """
-    covered = journey_rows.where(F.col("end_timestamp").isNotNull()).select(
-        F.col("id").alias("_journey"),
-        F.col("device_id").alias("_device"),
-        F.col("start_timestamp").alias("_start"),
-        F.col("end_timestamp").alias("_end"),
-        F.explode(F.sequence(time_bucket("start_timestamp", bucket_seconds),
-                             time_bucket("end_timestamp", bucket_seconds))).alias("_bucket"),
-    )
-    keyed = alerts.select("id", "device_id", "created").withColumn(
-        "_bucket", time_bucket("created", bucket_seconds)
-    ).withColumn("_row", F.monotonically_increasing_id())
-    matched = keyed.join(
-        covered,
-        (keyed.device_id == covered._device)
-        & (keyed._bucket == covered._bucket)
-        & (keyed.created >= covered._start)
-        & (keyed.created <= covered._end),
-        "left",
-    )
-    picked = matched.groupBy("_row", "id", "device_id", "created").agg(
-        F.max(F.when(F.col("_journey").isNotNull(),
-                     F.struct(F.col("_start").alias("s"), F.col("_journey").alias("j"))))["j"]
-        .alias("journey_id")
-    )
-    return picked.select("id", "device_id", "created", "journey_id",
-                         F.col("journey_id").isNull().alias("parked"))
+    finished = journey_rows.where(F.col("end_timestamp").isNotNull())
+    placed = with_latest_journey(alerts.select("id", "device_id", "created"), finished)
+    journey = F.when(F.col("created") <= F.col("journey.end"), F.col("journey.id"))
+    return placed.select("id", "device_id", "created", journey.alias("journey_id"), journey.isNull().alias("parked"))
 
 
 def vehicle_stops(journeys: DataFrame) -> DataFrame:
