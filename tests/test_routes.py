@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import routes as R
+from fleetpulse.operators import tuning
+from fleetpulse.operators.tuning import Regressions
 from fleetpulse.plans import routes as plans
 from tests.expected import assert_matches_sql
 
@@ -32,7 +37,7 @@ def _route_rows():
 def trained(spark):
     training = spark.createDataFrame(_route_rows(), JOURNEY_DDL)
     sides = R.split_sides(R.augment_routes(training))
-    return R.train_route_model(sides.where(F.col("split") == "train"), parallelism=2)
+    return R.train_route_model(sides.where(F.col("split") == "train"))
 
 
 def test_augmentation_laws(spark):
@@ -175,3 +180,22 @@ def test_validation_never_labels_with_a_model_that_saw_the_journey(spark, small_
 
     usual = [r for r in R.validate_routes(plans.training_rows(spark, small_tables), 0.001, 30).collect() if r.journeys >= 20]
     assert usual and sum(r.correct for r in usual) >= 0.9 * sum(r.journeys for r in usual)
+
+
+def test_fits_made_together_equal_single_ones(spark, monkeypatch):
+    training = spark.createDataFrame(_route_rows(), JOURNEY_DDL)
+    number = F.array_position(F.array(*[F.lit(r[7]) for r in _route_rows()]), F.col("label")).cast("double") - 1
+    rows = R.augment_routes(training).select(*R.COORDINATES, number.alias("class"), (F.col("copy") % 3).alias("fold")).persist()
+    together = Regressions(rows, "class", R.COORDINATES, "fold", classes=6, folds=3)
+    weights = together.fit([(0.001, -1), (0.1, 2)], [5, 20])
+    passes, total = [], tuning._total
+    monkeypatch.setattr(tuning, "_total", lambda *given: passes.append(1) or total(*given))
+    assert len(together.cross_validated_f1([0.001, 0.01, 0.1], [30, 20, 10])) == 9
+    assert len(passes) < 45  # 27 fits, hardly more passes than the longest takes
+    together.close()
+    vectors = VectorAssembler(inputCols=R.COORDINATES, outputCol="features").transform(rows)
+    for i, (reg, part) in enumerate([(0.001, vectors), (0.1, vectors.where("fold < 2"))]):
+        for k, steps in enumerate([5, 20]):
+            single = LogisticRegression(labelCol="class", family="multinomial", regParam=reg, maxIter=steps).fit(part)
+            ours = together.model(weights[i, k])
+            assert np.allclose(ours.coefficientMatrix.toArray(), single.coefficientMatrix.toArray(), rtol=0.01, atol=0.02)
