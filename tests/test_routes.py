@@ -182,6 +182,21 @@ def test_validation_never_labels_with_a_model_that_saw_the_journey(spark, small_
     assert usual and sum(r.correct for r in usual) >= 0.9 * sum(r.journeys for r in usual)
 
 
+def test_tuning_fits_the_final_models_in_the_same_passes(spark, monkeypatch):
+    rows = [(float(i % 2), i % 2 + i / 100, i % 3) for i in range(60)]
+    regressions = Regressions(spark.createDataFrame(rows, "class double, at double, fold int"), "class", ["at"], "fold", 3, 3)
+    passes, total = [], tuning._total
+    monkeypatch.setattr(tuning, "_total", lambda *given: passes.append(1) or total(*given))
+    found = regressions.cross_validated_f1([0.01, 1.0], [2, 6])
+    tuned = len(passes)
+    alone = regressions.fit([(0.01, -1), (1.0, -1)], [2, 6]).reshape(4, 3, 2)
+    regressions.close()
+    assert tuned < 2 * (len(passes) - tuned)  # no more passes for a second round of fits
+    for (score, weights), own in zip(found, alone):
+        assert 0 < score <= 1
+        assert np.allclose(weights, own, rtol=1e-3, atol=1e-3)
+
+
 def test_fits_made_together_equal_single_ones(spark, monkeypatch):
     training = spark.createDataFrame(_route_rows(), JOURNEY_DDL)
     number = F.array_position(F.array(*[F.lit(r[7]) for r in _route_rows()]), F.col("label")).cast("double") - 1
